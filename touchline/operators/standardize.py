@@ -86,8 +86,13 @@ def cleaned_rows(latest: DataFrame) -> DataFrame:
 
 
 def match_id(*cols: str):
-    """A stable 64-bit id derived from the natural key, so reruns reproduce it."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+    """A stable id from the natural key: the first 60 bits of its MD5, as a BIGINT.
+
+    Reruns reproduce it, any engine with MD5 can recompute it, and at a million
+    matches per league pool the chance of any collision is below one in a million.
+    """
+    key = F.concat_ws("\x1f", *[F.col(c).cast("string") for c in cols])
+    return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")
 
 
 def standardize_matches(latest: DataFrame) -> DataFrame:
