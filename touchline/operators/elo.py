@@ -24,10 +24,21 @@ from touchline.functions.ratings import HOME_ADVANTAGE, INITIAL_RATING, K_FACTOR
 from touchline.operators.order import MATCH_KEY, MATCH_ORDER, order_struct
 
 
-def _fold(k: float, home_adv: float, initial: float, carry: Sequence[str]):
+def _fold(k: float, home_adv: float, initial: float, carry: Sequence[str], seeded: bool):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ratings: dict[tuple[str, str], float] = {}
         for pdf in batches:
+            if seeded:
+                # Seed rows sort first within their league and set starting ratings.
+                seeds = pdf["_seed_elo"].notna().to_numpy()
+                if seeds.any():
+                    for lg, team, elo in zip(
+                        pdf["league"].to_numpy(dtype=object)[seeds],
+                        pdf["home_team"].to_numpy(dtype=object)[seeds],
+                        pdf["_seed_elo"].to_numpy(dtype=np.float64)[seeds],
+                    ):
+                        ratings[(lg, team)] = float(elo)
+                    pdf = pdf[~seeds]
             n = len(pdf)
             leagues = pdf["league"].to_numpy(dtype=object)
             homes = pdf["home_team"].to_numpy(dtype=object)
@@ -65,19 +76,37 @@ def replay_elo(
     initial: float = INITIAL_RATING,
     carry: Sequence[str] = (),
     partitions: int | None = None,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Both teams' ratings before every match, plus the home rating change ``delta``.
 
     The away rating changes by ``-delta``; there is no reset between seasons.
-    ``carry`` names extra match columns passed through unchanged.
+    ``carry`` names extra match columns passed through unchanged. ``seed``
+    (league, team, elo) gives starting ratings, so a league can continue from
+    saved state instead of being replayed from its first match.
     """
     spark = matches.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     inputs = matches.select(
         *MATCH_KEY, *carry, match_score(F.col("result")).alias("score")
     )
-    ordered = inputs.repartition(n, "league").sortWithinPartitions("league", *MATCH_ORDER)
-    carried = [f for f in inputs.schema.fields if f.name in carry]
+    order = ["league", *MATCH_ORDER]
+    if seed is not None:
+        inputs = inputs.withColumn("_seed_elo", F.lit(None).cast("double")).withColumn("_kind", F.lit(1))
+        seeds = seed.select(
+            "league",
+            F.lit(None).cast(inputs.schema["match_date"].dataType).alias("match_date"),
+            F.col("team").alias("home_team"),
+            F.lit(None).cast("string").alias("away_team"),
+            *[F.lit(None).cast(inputs.schema[c].dataType).alias(c) for c in carry],
+            F.lit(None).cast("double").alias("score"),
+            F.col("elo").cast("double").alias("_seed_elo"),
+            F.lit(0).alias("_kind"),
+        )
+        inputs = seeds.unionByName(inputs)
+        order = ["league", "_kind", *MATCH_ORDER]
+    ordered = inputs.repartition(n, "league").sortWithinPartitions(*order)
+    carried = [inputs.schema[c] for c in carry]
     schema = T.StructType(
         [inputs.schema[c] for c in MATCH_KEY]
         + carried
@@ -87,7 +116,7 @@ def replay_elo(
             T.StructField("delta", T.DoubleType()),
         ]
     )
-    return ordered.mapInPandas(_fold(k, home_adv, initial, tuple(carry)), schema)
+    return ordered.mapInPandas(_fold(k, home_adv, initial, tuple(carry), seed is not None), schema)
 
 
 def rating_history(history: DataFrame) -> DataFrame:
