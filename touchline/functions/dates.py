@@ -28,26 +28,15 @@ def parse_match_date(raw: Column, pivot: int = CENTURY_PIVOT) -> Column:
     """Parse one raw date per row; impossible dates and other text become null.
 
     Each row is parsed on its own, so files that mix layouts lose nothing.
+    Day-first text is rewritten as year-month-day with the century resolved,
+    and one strict ``try_to_date`` validates the calendar date; the expression
+    stays small, so it compiles into the scan's generated code.
     """
-    day_first = raw.rlike(DAY_FIRST)
-    iso = raw.rlike(ISO_DATE)
-    day = F.when(day_first, F.regexp_extract(raw, DAY_FIRST, 1)).when(
-        iso, F.regexp_extract(raw, ISO_DATE, 3)
-    ).cast("int")
-    month = F.when(day_first, F.regexp_extract(raw, DAY_FIRST, 2)).when(
-        iso, F.regexp_extract(raw, ISO_DATE, 2)
-    ).cast("int")
-    year_text = F.when(day_first, F.regexp_extract(raw, DAY_FIRST, 3)).when(
-        iso, F.regexp_extract(raw, ISO_DATE, 1)
-    )
-    short = year_text.cast("int")
-    year = F.when(
-        F.length(year_text) == 2,
-        F.when(short >= pivot, short + 1900).otherwise(short + 2000),
-    ).otherwise(short)
-    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    # Nested conditions: make_date is only reached with a valid month and day.
-    return F.when(
-        month.between(1, 12) & (year >= 1),
-        F.when(day.between(F.lit(1), month_end), F.make_date(year, month, day)),
+    parts = F.split(raw, "/")
+    yy = F.get(parts, 2)
+    century = F.when(yy >= F.lit(f"{pivot:02d}"), F.lit("19")).otherwise(F.lit("20"))
+    year = F.when(F.length(yy) == 2, F.concat(century, yy)).otherwise(yy)
+    iso_text = F.when(raw.rlike(DAY_FIRST), F.concat_ws("-", year, F.get(parts, 1), F.get(parts, 0))).when(
+        raw.rlike(ISO_DATE), raw
     )
+    return F.try_to_date(iso_text, "yyyy-M-d")

@@ -9,7 +9,7 @@ files collapse to one row chosen deterministically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import parse_match_date
@@ -41,16 +41,30 @@ MATCH_COLUMNS = (
 )
 
 
-def latest_copies(raw: DataFrame) -> DataFrame:
-    """Keep, per source_file, only the copy with the greatest fetched_at, each line once.
+def latest_copy_rows(raw: DataFrame) -> DataFrame:
+    """Rows of the copy with the greatest fetched_at of each source_file, repeats kept.
 
     The per-file maximum is a small aggregate (one row per file), joined back as
     a semi join that adaptive execution broadcasts when its measured size allows;
     a file holding a large share of all rows therefore never lands in one task.
     """
     newest = raw.groupBy("source_file").agg(F.max("fetched_at").alias("fetched_at"))
-    kept = raw.join(newest, ["source_file", "fetched_at"], "left_semi")
-    return kept.dropDuplicates(["source_file", "fetched_at", "line_no"])
+    return raw.join(newest, ["source_file", "fetched_at"], "left_semi")
+
+
+def first_of_each_line(rows: DataFrame) -> DataFrame:
+    """One row per (source_file, fetched_at, line_no); such rows are whole copies.
+
+    A row number over the line's group is cheaper than an aggregate carrying
+    every column, and each group holds only the repeats of one line.
+    """
+    line = Window.partitionBy("source_file", "fetched_at", "line_no").orderBy("line_no")
+    return rows.withColumn("_copy", F.row_number().over(line)).where(F.col("_copy") == 1).drop("_copy")
+
+
+def latest_copies(raw: DataFrame) -> DataFrame:
+    """The latest copy of each source_file with every line once."""
+    return first_of_each_line(latest_copy_rows(raw))
 
 
 def _cleaned(rows: DataFrame) -> DataFrame:
@@ -185,9 +199,9 @@ def season_coverage(latest: DataFrame) -> DataFrame:
 
 def result_corrections(raw: DataFrame) -> DataFrame:
     """Matches whose score or result changed between landed copies of the same file."""
-    rows = raw.where(
-        F.col("date_raw").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
-    ).dropDuplicates(["source_file", "fetched_at", "line_no"])
+    rows = first_of_each_line(
+        raw.where(F.col("date_raw").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    )
     outcome = F.struct("home_goals", "away_goals", "result")
     seen = F.struct("fetched_at", "home_goals", "away_goals", "result")
     grouped = rows.groupBy("source_file", "date_raw", "home_team", "away_team").agg(

@@ -19,7 +19,9 @@ def season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize.standardize_matches(season_rows(spark, data_dir))
+    """Standardized matches; repeated lines need no separate pass, as the
+    natural-key pick collapses identical rows anyway."""
+    return standardize.standardize_matches(standardize.latest_copy_rows(raw_results(spark, data_dir)))
 
 
 def history(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
