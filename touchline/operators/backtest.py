@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from touchline.functions.ratings import outcome_probabilities
 from touchline.functions.staking import BANKROLL
-from touchline.operators.elo import rating_history
 from touchline.operators.order import MATCH_KEY
 
 
-def _rated_matches(matches: DataFrame, history: DataFrame, *cols: str) -> DataFrame:
-    return matches.select(*MATCH_KEY, *cols).join(rating_history(history), list(MATCH_KEY), "inner")
+def historical_value_bets(rated: DataFrame, bankroll: float = BANKROLL) -> DataFrame:
+    """Past home wins priced above the rating probability, with quarter Kelly stakes and profit.
 
-
-def historical_value_bets(matches: DataFrame, history: DataFrame, bankroll: float = BANKROLL) -> DataFrame:
-    """Past home wins priced above the rating probability, with quarter Kelly stakes and profit."""
-    rated = _rated_matches(matches, history, "season", "result", "odds_home")
+    ``rated`` holds matches with their pre-match ratings (see ``rate_matches``).
+    """
     p = outcome_probabilities(F.col("home_elo"), F.col("away_elo"))[0]
     odds = F.col("odds_home")
     b = odds - F.lit(1.0)
@@ -43,9 +40,9 @@ def backtest_profit(bets: DataFrame) -> DataFrame:
     ).withColumn("roi", F.col("profit") / F.col("staked"))
 
 
-def rating_calibration(matches: DataFrame, history: DataFrame) -> DataFrame:
+def rating_calibration(rated: DataFrame) -> DataFrame:
     """Pre-match probabilities against outcomes in ten bands of the home-win probability."""
-    rated = _rated_matches(matches, history, "result").where(F.col("result").isin("H", "D", "A"))
+    rated = rated.where(F.col("result").isin("H", "D", "A"))
     p_home, p_draw, _ = outcome_probabilities(F.col("home_elo"), F.col("away_elo"))
     banded = rated.select(
         F.floor(F.lit(10.0) * p_home).cast("int").alias("bucket"),

@@ -12,7 +12,7 @@ from touchline.functions.labels import (
     label_result_lenient,
     label_result_strict,
 )
-from touchline.operators.elo import rating_history
+from touchline.operators.elo import replay_elo
 from touchline.operators.order import MATCH_KEY
 from touchline.operators.rolling import BASIC_FORM, MARKET_FORM, with_side_features
 from touchline.operators.standardize import ODDS_COLUMNS, STAT_COLUMNS
@@ -47,19 +47,23 @@ def match_labels(matches: DataFrame) -> DataFrame:
     )
 
 
-def with_ratings(matches: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach both pre-match ratings; an equi-join on the match key (one row each side)."""
-    return matches.select(*MATCH_BODY).join(rating_history(history), list(MATCH_KEY), "inner")
+def rate_matches(matches: DataFrame) -> DataFrame:
+    """Matches with both pre-match ratings, from one Elo replay that carries the match columns.
+
+    Carrying the columns through the replay avoids joining the ratings back on
+    the match key, and the standardized matches are computed only once.
+    """
+    return replay_elo(matches, carry=("season", *STAT_COLUMNS, *ODDS_COLUMNS))
 
 
-def basic_feature_matrix(matches: DataFrame, history: DataFrame) -> DataFrame:
+def basic_feature_matrix(rated: DataFrame) -> DataFrame:
     """Pre-match ratings, five-match venue shots-on-target means and the lenient 1X2 label.
 
-    Windows are computed before any row is dropped; rows with a null anywhere
-    are dropped afterwards, so dropped rows still feed later windows.
+    ``rated`` is the output of :func:`rate_matches`. Windows are computed before
+    any row is dropped; rows with a null anywhere are dropped afterwards, so
+    dropped rows still feed later windows.
     """
-    rated = with_ratings(matches, history)
-    featured = with_side_features(rated, BASIC_FORM)
+    featured = with_side_features(rated.select(*MATCH_BODY, "home_elo", "away_elo"), BASIC_FORM)
     out = featured.select(
         *MATCH_BODY,
         "home_elo",
@@ -71,10 +75,9 @@ def basic_feature_matrix(matches: DataFrame, history: DataFrame) -> DataFrame:
     return out.dropna("any")
 
 
-def market_feature_matrix(matches: DataFrame, history: DataFrame) -> DataFrame:
+def market_feature_matrix(rated: DataFrame) -> DataFrame:
     """Ten pre-match features over ten-match venue windows and four market labels."""
-    rated = with_ratings(matches, history)
-    featured = with_side_features(rated, MARKET_FORM)
+    featured = with_side_features(rated.select(*MATCH_BODY, "home_elo", "away_elo"), MARKET_FORM)
     hg, ag = F.col("home_goals"), F.col("away_goals")
     out = featured.select(
         *MATCH_BODY,

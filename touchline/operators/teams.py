@@ -129,3 +129,48 @@ def match_sequence(matches: DataFrame) -> DataFrame:
     from touchline.operators.features import league_positions
 
     return league_positions(matches.select(*MATCH_KEY)).select(*MATCH_KEY, "seq")
+
+
+def league_table(matches: DataFrame) -> DataFrame:
+    """Season standings per league: record, goals, points (3 a win, 1 a draw) and position.
+
+    Only matches with a result code 'H', 'D' or 'A' count; a missing goal count
+    adds nothing. Positions rank points, then goal difference, then goals
+    scored, then team name, within one league and season.
+    """
+    played = matches.where(F.col("result").isin("H", "D", "A"))
+    hg, ag = F.coalesce("home_goals", F.lit(0)), F.coalesce("away_goals", F.lit(0))
+
+    def side(team, gf, ga, win, loss):
+        return F.struct(
+            F.col(team).alias("team"),
+            F.when(F.col("result") == win, 1).otherwise(0).alias("won"),
+            F.when(F.col("result") == "D", 1).otherwise(0).alias("drawn"),
+            F.when(F.col("result") == loss, 1).otherwise(0).alias("lost"),
+            gf.alias("goals_for"),
+            ga.alias("goals_against"),
+        )
+
+    rows = played.select(
+        "league", "season", F.inline(F.array(side("home_team", hg, ag, "H", "A"), side("away_team", ag, hg, "A", "H")))
+    )
+    table = rows.groupBy("league", "season", "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.sum("won").cast("bigint").alias("won"),
+        F.sum("drawn").cast("bigint").alias("drawn"),
+        F.sum("lost").cast("bigint").alias("lost"),
+        F.sum("goals_for").cast("bigint").alias("goals_for"),
+        F.sum("goals_against").cast("bigint").alias("goals_against"),
+    )
+    table = table.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
+        "points", F.col("won") * 3 + F.col("drawn")
+    )
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("league", "season").orderBy(
+        F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(), F.col("team").asc()
+    )
+    return table.withColumn("position", F.row_number().over(order).cast("int")).select(
+        "league", "season", "position", "team", "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "goal_diff", "points",
+    )

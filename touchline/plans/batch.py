@@ -119,8 +119,7 @@ def ratings_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past home wins priced too generously, with quarter Kelly stakes and their outcome."""
-    m = inputs.matches(spark, data_dir)
-    return backtest.historical_value_bets(m, elo.replay_elo(m))
+    return backtest.historical_value_bets(inputs.rated_matches(spark, data_dir))
 
 
 def backtest_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +129,7 @@ def backtest_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating probabilities against outcomes in ten bands."""
-    m = inputs.matches(spark, data_dir)
-    return backtest.rating_calibration(m, elo.replay_elo(m))
+    return backtest.rating_calibration(inputs.rated_matches(spark, data_dir))
 
 
 # ---- rolling form and training tables ------------------------------------------
@@ -313,3 +311,8 @@ def low_risk_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("p_home") + F.col("p_draw"), F.col("p_away") + F.col("p_draw")
     )
     return probs.select("fixture_id", market.alias("market"), p.alias("p"))
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season standings of every league: record, goals, points and position."""
+    return teams.league_table(inputs.matches(spark, data_dir))

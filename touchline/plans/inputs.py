@@ -32,14 +32,17 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.current_ratings(history(spark, data_dir))
 
 
+def rated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches with their pre-match ratings, from one replay carrying the match columns."""
+    return features.rate_matches(matches(spark, data_dir))
+
+
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = matches(spark, data_dir)
-    return features.market_feature_matrix(m, elo.replay_elo(m))
+    return features.market_feature_matrix(rated_matches(spark, data_dir))
 
 
 def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = matches(spark, data_dir)
-    return features.basic_feature_matrix(m, elo.replay_elo(m))
+    return features.basic_feature_matrix(rated_matches(spark, data_dir))
 
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,16 +45,17 @@ def refresh_season(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
     write_partitioned(matches, warehouse.path("matches"), "league", "season")
     matches = spark.read.parquet(warehouse.path("matches"))
 
-    history = elo.replay_elo(matches)
-    write_partitioned(history, warehouse.path("rating_history"), "league")
-    history = spark.read.parquet(warehouse.path("rating_history"))
+    rated = features.rate_matches(matches)
+    write_partitioned(rated, warehouse.path("rated_matches"), "league")
+    rated = spark.read.parquet(warehouse.path("rated_matches"))
+    history = rated.select(*elo.MATCH_KEY, "home_elo", "away_elo", "delta")
 
     ratings = elo.current_ratings(history)
     write_partitioned(ratings, warehouse.path("ratings"), "league")
     ratings = spark.read.parquet(warehouse.path("ratings"))
     team_json.write_league_documents(team_json.ratings_json(ratings), "ratings_json", warehouse.path("ratings_json"))
 
-    market = features.market_feature_matrix(matches, history)
+    market = features.market_feature_matrix(rated)
     write_partitioned(market, warehouse.path("market_features"), "league")
     market = spark.read.parquet(warehouse.path("market_features"))
 
