@@ -88,3 +88,18 @@ def test_leaderboard_ties_by_name(spark):
     ratings = spark.createDataFrame([("L", "b", 1600.0), ("L", "a", 1600.0), ("L", "c", 1400.0)], "league string, team string, elo double")
     got = [(r["rank"], r["team"]) for r in elo.rating_leaderboard(ratings, k=2).orderBy("rank").collect()]
     assert got == [(1, "a"), (2, "b")]
+
+
+def test_pools_split_leagues_exactly(spark):
+    west = _random_league(150, list("ABCDE"), 11)
+    east = [(d, h.lower(), a.lower(), r) for d, h, a, r in _random_league(150, list("FGHIJ"), 12)]
+    matches = match_rows(spark, west + east)
+    pools = elo.rating_pools(matches)
+    assert {r["pool"] for r in pools.collect()} == {"A", "f"}
+    plain = {(r["match_date"], r["home_team"], r["away_team"]): (r["home_elo"], r["away_elo"])
+             for r in elo.replay_elo(matches).collect()}
+    split = elo.replay_elo(matches, pools=pools, partitions=4).collect()
+    assert len(split) == len(plain)
+    for r in split:
+        h, a = plain[(r["match_date"], r["home_team"], r["away_team"])]
+        assert abs(r["home_elo"] - h) < 1e-12 and abs(r["away_elo"] - a) < 1e-12

@@ -69,6 +69,50 @@ def _fold(k: float, home_adv: float, initial: float, carry: Sequence[str], seede
     return fold
 
 
+def _union_find():
+    """Connected components of one league's team graph; a pool is named by its smallest team.
+
+    Built as a closure so executors receive it by value, without importing this package.
+    """
+
+    def components(pdf: pd.DataFrame) -> pd.DataFrame:
+        parent: dict[str, str] = {}
+
+        def root(x: str) -> str:
+            while parent.setdefault(x, x) != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in zip(pdf["home_team"].to_numpy(dtype=object), pdf["away_team"].to_numpy(dtype=object)):
+            ra, rb = root(a), root(b)
+            if ra != rb:
+                if rb < ra:
+                    ra, rb = rb, ra
+                parent[rb] = ra
+        teams = list(parent)
+        league = pdf["league"].iloc[0] if len(pdf) else None
+        return pd.DataFrame({"league": [league] * len(teams), "team": teams, "pool": [root(t) for t in teams]})
+
+    return components
+
+
+def rating_pools(pairs: DataFrame) -> DataFrame:
+    """(league, team, pool): teams linked by any match share a pool.
+
+    Ratings in one pool never depend on another pool, so pools can be replayed
+    in parallel with exactly the league's results. The input is each league's
+    distinct (home_team, away_team) pairs, so a group holds at most the square
+    of a league's team count, however many matches it has. Extra pairs can
+    only merge pools, which keeps the replay exact.
+    """
+    distinct = pairs.select("league", "home_team", "away_team").where(
+        F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+    ).distinct()
+    schema = "league string, team string, pool string"
+    return distinct.groupBy("league").applyInPandas(_union_find(), schema)
+
+
 def replay_elo(
     matches: DataFrame,
     k: float = K_FACTOR,
@@ -77,20 +121,31 @@ def replay_elo(
     carry: Sequence[str] = (),
     partitions: int | None = None,
     seed: DataFrame | None = None,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Both teams' ratings before every match, plus the home rating change ``delta``.
 
     The away rating changes by ``-delta``; there is no reset between seasons.
     ``carry`` names extra match columns passed through unchanged. ``seed``
     (league, team, elo) gives starting ratings, so a league can continue from
-    saved state instead of being replayed from its first match.
+    saved state instead of being replayed from its first match. ``pools``
+    (from :func:`rating_pools`) splits a league into independent rating pools
+    that replay in parallel; without it a league is one replay.
     """
     spark = matches.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     inputs = matches.select(
         *MATCH_KEY, *carry, match_score(F.col("result")).alias("score")
     )
-    order = ["league", *MATCH_ORDER]
+    unit = ["league"]
+    if pools is not None:
+        # One row per team: adaptive execution broadcasts it when its measured size allows.
+        home_pool = pools.select("league", F.col("team").alias("home_team"), F.col("pool").alias("_pool"))
+        inputs = inputs.join(home_pool, ["league", "home_team"], "left").withColumn(
+            "_pool", F.coalesce("_pool", F.col("home_team"))
+        )
+        unit = ["league", "_pool"]
+    order = [*unit, *MATCH_ORDER]
     if seed is not None:
         inputs = inputs.withColumn("_seed_elo", F.lit(None).cast("double")).withColumn("_kind", F.lit(1))
         seeds = seed.select(
@@ -103,9 +158,12 @@ def replay_elo(
             F.col("elo").cast("double").alias("_seed_elo"),
             F.lit(0).alias("_kind"),
         )
+        if pools is not None:
+            seeds = seeds.withColumn("_pool", F.lit(None).cast("string"))
         inputs = seeds.unionByName(inputs)
         order = ["league", "_kind", *MATCH_ORDER]
-    ordered = inputs.repartition(n, "league").sortWithinPartitions(*order)
+        unit = ["league"]
+    ordered = inputs.repartition(n, *unit).sortWithinPartitions(*order)
     carried = [inputs.schema[c] for c in carry]
     schema = T.StructType(
         [inputs.schema[c] for c in MATCH_KEY]

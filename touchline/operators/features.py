@@ -47,13 +47,13 @@ def match_labels(matches: DataFrame) -> DataFrame:
     )
 
 
-def rate_matches(matches: DataFrame) -> DataFrame:
+def rate_matches(matches: DataFrame, pools: DataFrame | None = None) -> DataFrame:
     """Matches with both pre-match ratings, from one Elo replay that carries the match columns.
 
     Carrying the columns through the replay avoids joining the ratings back on
     the match key, and the standardized matches are computed only once.
     """
-    return replay_elo(matches, carry=("season", *STAT_COLUMNS, *ODDS_COLUMNS))
+    return replay_elo(matches, carry=("season", *STAT_COLUMNS, *ODDS_COLUMNS), pools=pools)
 
 
 def basic_feature_matrix(rated: DataFrame) -> DataFrame:

@@ -83,15 +83,21 @@ def _cleaned(rows: DataFrame) -> DataFrame:
     )
 
 
-def usable(df: DataFrame) -> DataFrame:
-    """Rows with a date and two non-empty team names."""
-    return df.where(
+def usable_flag():
+    """1 for a row with a date and two non-empty team names, else 0."""
+    ok = (
         F.col("match_date").isNotNull()
         & F.col("home_team").isNotNull()
         & (F.col("home_team") != "")
         & F.col("away_team").isNotNull()
         & (F.col("away_team") != "")
     )
+    return F.coalesce(ok, F.lit(False)).cast("int")
+
+
+def usable(df: DataFrame) -> DataFrame:
+    """Rows with a date and two non-empty team names."""
+    return df.where(usable_flag() == 1)
 
 
 def cleaned_rows(latest: DataFrame) -> DataFrame:
@@ -116,16 +122,19 @@ def standardize_matches(latest: DataFrame) -> DataFrame:
     source_file, then the smallest line_no. The choice is a partial aggregate
     (``min_by``), so a key repeated many times is combined before the shuffle.
     """
-    rows = cleaned_rows(latest)
+    rows = _cleaned(latest)
     value_cols = ["season", *STAT_COLUMNS, *ODDS_COLUMNS]
     rank = F.struct(
         (-epoch_micros("fetched_at")).alias("newest"),
         F.col("source_file"),
         F.col("line_no"),
     )
+    # Usability depends only on the grouping key, so it is tested on the
+    # aggregated groups: the date is parsed once, after the scan is spread.
     best = rows.groupBy(*MATCH_KEY).agg(
-        F.min_by(F.struct(*value_cols), rank).alias("m")
-    )
+        F.min_by(F.struct(*value_cols), rank).alias("m"),
+        F.min(usable_flag()).alias("_usable"),
+    ).where(F.col("_usable") == 1)
     return best.select(
         "league",
         F.col("m.season").alias("season"),
@@ -164,15 +173,16 @@ def normalize_team_names(raw: DataFrame) -> DataFrame:
 
 def duplicate_matches(latest: DataFrame) -> DataFrame:
     """Matches found more than once among the latest copies, and whether the copies disagree."""
-    rows = cleaned_rows(latest)
+    rows = _cleaned(latest)
     outcome = F.struct("home_goals", "away_goals", "result")
     grouped = rows.groupBy(*MATCH_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
         F.min(outcome).alias("lo"),
         F.max(outcome).alias("hi"),
+        F.min(usable_flag()).alias("_usable"),
     )
-    return grouped.where(F.col("copies") > 1).select(
+    return grouped.where((F.col("copies") > 1) & (F.col("_usable") == 1)).select(
         *MATCH_KEY,
         "copies",
         "files",

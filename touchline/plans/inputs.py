@@ -24,8 +24,26 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize.standardize_matches(standardize.latest_copy_rows(raw_results(spark, data_dir)))
 
 
+def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Independent rating pools per league, from the standardized names of every landed row.
+
+    Rows that later fail cleaning can only merge pools, which keeps replays exact.
+    """
+    from pyspark.sql import functions as F
+
+    from touchline.functions.names import normalize_team
+
+    raw = raw_results(spark, data_dir)
+    pairs = raw.select(
+        "league",
+        normalize_team(F.col("home_team")).alias("home_team"),
+        normalize_team(F.col("away_team")).alias("away_team"),
+    )
+    return elo.rating_pools(pairs)
+
+
 def history(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
-    return elo.replay_elo(matches(spark, data_dir), carry=carry)
+    return elo.replay_elo(matches(spark, data_dir), carry=carry, pools=rating_pools(spark, data_dir))
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +52,7 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with their pre-match ratings, from one replay carrying the match columns."""
-    return features.rate_matches(matches(spark, data_dir))
+    return features.rate_matches(matches(spark, data_dir), pools=rating_pools(spark, data_dir))
 
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:

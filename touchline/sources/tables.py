@@ -12,5 +12,15 @@ TEAM_ALIASES = "team_aliases"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table from ``data_dir``; the scan prunes columns and pushes filters."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one landed table from ``data_dir``; the scan prunes columns and pushes filters.
+
+    A table landed as fewer splits than the cluster has cores (one large row
+    group, say) would leave every narrow stage before the first shuffle to a
+    few tasks; such a scan is spread round-robin over the cluster first. A table
+    landed as many files or row groups is read as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
