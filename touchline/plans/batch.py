@@ -1,7 +1,7 @@
 """Batch jobs over the landed tables: cleaning, ratings, form, fixtures, prices and pricing.
 
 Every function here takes ``(spark, data_dir)``, reads the landed tables in
-``data_dir`` and returns a lazy DataFrame; nothing is collected to the driver.
+``data_dir`` and returns a lazy DataFrame; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

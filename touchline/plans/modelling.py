@@ -1,7 +1,7 @@
 """Jobs that train, evaluate and apply the forests.
 
 Forests are fitted once per data folder and process: the fitted models are
-kept by the driver (models, not data) and saved with Spark ML persistence
+kept by the Spark driver (models, not data) and saved with Spark ML persistence
 below the shared checkpoint folder, so scoring jobs in the same application
 reuse them. Training tables are persisted while several passes read them.
 """
