@@ -174,3 +174,17 @@ def league_table(matches: DataFrame) -> DataFrame:
         "league", "season", "position", "team", "played", "won", "drawn", "lost",
         "goals_for", "goals_against", "goal_diff", "points",
     )
+
+
+def team_matches(matches: DataFrame, team_list: DataFrame) -> DataFrame:
+    """Matches in which any team of ``team_list`` (league, team) played, on either side.
+
+    Two left joins against the one-row-per-team list, each broadcast by adaptive
+    execution when small, keep every match once; there is no OR join.
+    """
+    listed = team_list.select("league", "team").distinct()
+    home = listed.select("league", F.col("team").alias("home_team"), F.lit(True).alias("_home_listed"))
+    away = listed.select("league", F.col("team").alias("away_team"), F.lit(True).alias("_away_listed"))
+    joined = matches.join(home, ["league", "home_team"], "left").join(away, ["league", "away_team"], "left")
+    kept = joined.where(F.col("_home_listed").isNotNull() | F.col("_away_listed").isNotNull())
+    return kept.select(*matches.columns)

@@ -18,7 +18,8 @@ from touchline.functions.staking import draw_no_bet
 from touchline.operators import features, fixtures, models, strategies, teams
 from touchline.plans import inputs
 from touchline.session import checkpoint_root
-from touchline.sources.model_store import save_models
+from touchline.sources.model_store import load_models, save_models
+from touchline.sources.tables import MATCH_RESULTS
 
 _FITTED: dict[tuple[str, str], dict[str, PipelineModel]] = {}
 
@@ -28,31 +29,64 @@ VALUE_SOT = (4.5, 4.2)
 LOW_RISK_SOT = (4.0, 4.0)
 
 
+def _table_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Path, size and modification time of the result table, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{MATCH_RESULTS}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    for status in fs.listStatus(path):
+        parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """Where the models fitted on this folder's current tables are kept.
+
+    The folder name digests the data folder and its result table's file
+    metadata, so changed inputs never load models fitted on older data.
+    """
+    key = data_dir.rstrip("/") + "#" + _table_fingerprint(spark, data_dir)
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/touchline/models/{digest}/{kind}"
 
 
+def _load_saved(spark: SparkSession, data_dir: str, kind: str, names) -> dict[str, PipelineModel] | None:
+    """Models saved by an earlier run on the same tables, or None when there are none."""
+    path = model_path(spark, data_dir, kind)
+    try:
+        return load_models(path, names)
+    except Exception:
+        return None
+
+
 def _fit_result_model(train: DataFrame) -> PipelineModel:
     return models.fit_forest(train, features.BASIC_FEATURES, "label_result", 3, models.RESULT_TREES)
 
 
 def _fit_market_models(train: DataFrame) -> dict[str, PipelineModel]:
-    return {
-        market: models.fit_forest(train, features.MARKET_FEATURES, label, classes, models.MARKET_TREES)
-        for market, label, classes in models.MARKET_MODELS
-    }
+    """Fit the four market forests as concurrent Spark jobs over one persisted table."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(spec):
+        market, label, classes = spec
+        return market, models.fit_forest(train, features.MARKET_FEATURES, label, classes, models.MARKET_TREES)
+
+    with ThreadPoolExecutor(max_workers=len(models.MARKET_MODELS)) as pool:
+        return dict(pool.map(fit, models.MARKET_MODELS))
 
 
 def result_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The 1X2 forest trained on the chronologically first 80% of the basic table."""
     key = (data_dir, "result")
     if key not in _FITTED:
-        split = features.chronological_split(inputs.basic_features(spark, data_dir)).persist()
-        model = _fit_result_model(split.where(F.col("split") == "train"))
-        split.unpersist()
-        _FITTED[key] = {"result": model}
-        save_models(_FITTED[key], model_path(spark, data_dir, "basic"))
+        saved = _load_saved(spark, data_dir, "basic", ["result"])
+        if saved is None:
+            split = features.chronological_split(inputs.basic_features(spark, data_dir)).persist()
+            saved = {"result": _fit_result_model(split.where(F.col("split") == "train"))}
+            split.unpersist()
+            save_models(saved, model_path(spark, data_dir, "basic"))
+        _FITTED[key] = saved
     return _FITTED[key]["result"]
 
 
@@ -60,10 +94,13 @@ def market_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel
     """The four market forests trained on the whole market table."""
     key = (data_dir, "markets")
     if key not in _FITTED:
-        table = inputs.market_features(spark, data_dir).persist()
-        _FITTED[key] = _fit_market_models(table)
-        table.unpersist()
-        save_models(_FITTED[key], model_path(spark, data_dir, "markets"))
+        saved = _load_saved(spark, data_dir, "markets", [m for m, _, _ in models.MARKET_MODELS])
+        if saved is None:
+            table = inputs.market_features(spark, data_dir).persist()
+            saved = _fit_market_models(table)
+            table.unpersist()
+            save_models(saved, model_path(spark, data_dir, "markets"))
+        _FITTED[key] = saved
     return _FITTED[key]
 
 
@@ -72,8 +109,11 @@ def train_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = features.chronological_split(inputs.basic_features(spark, data_dir)).persist()
     key = (data_dir, "result")
     if key not in _FITTED:
-        _FITTED[key] = {"result": _fit_result_model(split.where(F.col("split") == "train"))}
-        save_models(_FITTED[key], model_path(spark, data_dir, "basic"))
+        saved = _load_saved(spark, data_dir, "basic", ["result"])
+        if saved is None:
+            saved = {"result": _fit_result_model(split.where(F.col("split") == "train"))}
+            save_models(saved, model_path(spark, data_dir, "basic"))
+        _FITTED[key] = saved
     model = _FITTED[key]["result"]
     report = models.accuracy_report(model, split.where(F.col("split") == "test"), "label_result", 3)
     counts = split.agg(
@@ -94,14 +134,14 @@ def train_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     table = inputs.market_features(spark, data_dir).persist()
     key = (data_dir, "markets")
     if key not in _FITTED:
-        _FITTED[key] = _fit_market_models(table)
-        save_models(_FITTED[key], model_path(spark, data_dir, "markets"))
-    rows = []
-    for market, label, classes in models.MARKET_MODELS:
-        report = models.accuracy_report(_FITTED[key][market], table, label, classes)
-        seen = table.agg(F.count_distinct(label).alias("k")).first()["k"]
-        r = report.first()
-        rows.append((market, r["rows"], int(seen), r["accuracy"]))
+        saved = _load_saved(spark, data_dir, "markets", [m for m, _, _ in models.MARKET_MODELS])
+        if saved is None:
+            saved = _fit_market_models(table)
+            save_models(saved, model_path(spark, data_dir, "markets"))
+        _FITTED[key] = saved
+    fitted = _FITTED[key]
+    report = models.market_report(fitted, table, models.MARKET_MODELS)
+    rows = [(m, r["rows"], int(r["classes"]), r["accuracy"]) for m, r in report.items()]
     table.unpersist()
     return spark.createDataFrame(rows, "market STRING, train_rows BIGINT, classes INT, train_accuracy DOUBLE")
 
@@ -113,10 +153,8 @@ def market_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split.where(F.col("split") == "test")
     fitted = _fit_market_models(train)
     n_train = train.count()
-    rows = []
-    for market, label, classes in models.MARKET_MODELS:
-        r = models.accuracy_report(fitted[market], test, label, classes).first()
-        rows.append((market, n_train, r["rows"], r["accuracy"], r["majority_share"]))
+    report = models.market_report(fitted, test, models.MARKET_MODELS)
+    rows = [(m, n_train, r["rows"], r["accuracy"], r["majority_share"]) for m, r in report.items()]
     split.unpersist()
     return spark.createDataFrame(
         rows, "market STRING, train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE, majority_share DOUBLE"
