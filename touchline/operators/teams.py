@@ -188,3 +188,36 @@ def team_matches(matches: DataFrame, team_list: DataFrame) -> DataFrame:
     joined = matches.join(home, ["league", "home_team"], "left").join(away, ["league", "away_team"], "left")
     kept = joined.where(F.col("_home_listed").isNotNull() | F.col("_away_listed").isNotNull())
     return kept.select(*matches.columns)
+
+
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """Per league and season: how often the home side won, drew and lost, and by how much.
+
+    Shares count matches with result 'H', 'D' or 'A'; the mean goal difference
+    (home minus away) uses matches with both scores.
+    """
+    decided = F.col("result").isin("H", "D", "A")
+    diff = F.col("home_goals") - F.col("away_goals")
+    return matches.groupBy("league", "season").agg(
+        F.count(F.when(decided, 1)).alias("matches"),
+        (F.count(F.when(F.col("result") == "H", 1)) / F.count(F.when(decided, 1))).alias("home_win_share"),
+        (F.count(F.when(F.col("result") == "D", 1)) / F.count(F.when(decided, 1))).alias("draw_share"),
+        (F.count(F.when(F.col("result") == "A", 1)) / F.count(F.when(decided, 1))).alias("away_win_share"),
+        F.avg(diff.cast("double")).alias("mean_goal_diff"),
+    ).where(F.col("matches") > 0)
+
+
+def pool_summary(matches: DataFrame, pools: DataFrame) -> DataFrame:
+    """Per league and rating pool: its teams and matches."""
+    home_pool = pools.select("league", F.col("team").alias("home_team"), "pool")
+    per_match = matches.join(home_pool, ["league", "home_team"], "inner").groupBy("league", "pool").agg(
+        F.count(F.lit(1)).alias("matches")
+    )
+    teams = (
+        matches.select("league", F.explode(F.array("home_team", "away_team")).alias("team"))
+        .distinct()
+        .join(pools, ["league", "team"], "inner")
+        .groupBy("league", "pool")
+        .agg(F.count(F.lit(1)).alias("teams"))
+    )
+    return teams.join(per_match, ["league", "pool"], "inner").select("league", "pool", "teams", "matches")

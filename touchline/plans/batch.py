@@ -316,3 +316,20 @@ def low_risk_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season standings of every league: record, goals, points and position."""
     return teams.league_table(inputs.matches(spark, data_dir))
+
+
+def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home, draw and away shares and mean goal difference per league and season."""
+    return teams.home_advantage(inputs.matches(spark, data_dir))
+
+
+def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's independent rating pools with their team and match counts.
+
+    Pools come from the standardized matches themselves, so every pool listed
+    holds at least one match.
+    """
+    from touchline.operators.elo import rating_pools as pools_of
+
+    m = inputs.matches(spark, data_dir)
+    return teams.pool_summary(m, pools_of(m))
