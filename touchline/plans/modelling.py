@@ -1,9 +1,11 @@
 """Jobs that train, evaluate and apply the forests.
 
-Forests are fitted once per data folder and process: the fitted models are
-kept by the Spark driver (models, not data) and saved with Spark ML persistence
-below the shared checkpoint folder, so scoring jobs in the same application
-reuse them. Training tables are persisted while several passes read them.
+The training jobs always fit and then save their forests with Spark ML
+persistence below the shared checkpoint folder, under a digest of the data
+folder and its table metadata; the Spark driver also keeps the fitted models
+(models, not data) for the rest of the application. Scoring jobs use those
+models, load saved ones fitted on unchanged tables, or fit when there are
+none. Training tables are persisted while several passes read them.
 """
 
 from __future__ import annotations
@@ -107,14 +109,9 @@ def market_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel
 def train_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 1X2 forest on the training rows and report holdout accuracy."""
     split = features.chronological_split(inputs.basic_features(spark, data_dir)).persist()
-    key = (data_dir, "result")
-    if key not in _FITTED:
-        saved = _load_saved(spark, data_dir, "basic", ["result"])
-        if saved is None:
-            saved = {"result": _fit_result_model(split.where(F.col("split") == "train"))}
-            save_models(saved, model_path(spark, data_dir, "basic"))
-        _FITTED[key] = saved
-    model = _FITTED[key]["result"]
+    model = _fit_result_model(split.where(F.col("split") == "train"))
+    _FITTED[(data_dir, "result")] = {"result": model}
+    save_models({"result": model}, model_path(spark, data_dir, "basic"))
     report = models.accuracy_report(model, split.where(F.col("split") == "test"), "label_result", 3)
     counts = split.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
@@ -132,14 +129,9 @@ def train_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four market forests on every row and report their training accuracy."""
     table = inputs.market_features(spark, data_dir).persist()
-    key = (data_dir, "markets")
-    if key not in _FITTED:
-        saved = _load_saved(spark, data_dir, "markets", [m for m, _, _ in models.MARKET_MODELS])
-        if saved is None:
-            saved = _fit_market_models(table)
-            save_models(saved, model_path(spark, data_dir, "markets"))
-        _FITTED[key] = saved
-    fitted = _FITTED[key]
+    fitted = _fit_market_models(table)
+    _FITTED[(data_dir, "markets")] = fitted
+    save_models(fitted, model_path(spark, data_dir, "markets"))
     report = models.market_report(fitted, table, models.MARKET_MODELS)
     rows = [(m, r["rows"], int(r["classes"]), r["accuracy"]) for m, r in report.items()]
     table.unpersist()
