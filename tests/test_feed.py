@@ -92,3 +92,21 @@ def test_latest_quotes_rules(spark):
     got = {(r["fixture_id"], r["market"]): (r["bookmaker"], r["odds"])
            for r in quotes.latest_quotes(spark.createDataFrame(q, schemas.QUOTES), fixtures).collect()}
     assert got == {(1, "W1"): ("Ace", 2.1), (2, "X2"): ("Ace", 1.5)}
+
+
+def test_clock_and_kickoffs_ignore_the_session_zone(spark):
+    # The same rows under another session zone give the same wall-clock results.
+    kick = 1772937000  # 2026-03-08 02:30:00 UTC, inside a daylight-saving gap in New York
+    rows = [(1, T0, T0, "L1", 2025, 200, _body([_item(7, kick, "A", "B")]))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        fx = feed.feed_fixtures(_payloads(spark, rows)).collect()
+        sch = "schedule_file string, fetched_at timestamp_ntz, line_no int, match_number int, round_number int, " \
+              "date_raw string, location string, home_team string, away_team string, result_raw string"
+        s = schedule.schedule_fixtures(spark.createDataFrame(
+            [("f", T0, 2, 1, 1, "15/03/2026 00:00", "G", "A", "B", None)], sch)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert fx[0]["kickoff"] == dt.datetime(2026, 3, 8, 2, 30)
+    assert [r["kickoff"] for r in s] == [dt.datetime(2026, 3, 15)]

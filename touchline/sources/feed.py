@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.order import from_epoch_seconds
+from touchline.operators.order import from_epoch_seconds, ntz_literal
 
 # The clock that separates played from open fixtures.
 OPEN_FROM = dt.datetime(2026, 3, 15, 0, 0, 0)
@@ -93,15 +93,15 @@ def feed_fixtures(payloads: DataFrame) -> DataFrame:
 
 def open_fixtures(fixtures: DataFrame, as_of: dt.datetime = OPEN_FROM) -> DataFrame:
     """Fixtures kicking off at or after the clock."""
-    return fixtures.where(F.col("kickoff") >= F.lit(as_of).cast("timestamp_ntz"))
+    return fixtures.where(F.col("kickoff") >= ntz_literal(as_of))
 
 
 def upcoming_fixtures(
     fixtures: DataFrame, as_of: dt.datetime = OPEN_FROM, days: int = 3
 ) -> DataFrame:
     """Fixtures with as_of <= kickoff <= as_of + days, both ends inclusive, any status."""
-    start = F.lit(as_of).cast("timestamp_ntz")
-    end = F.lit(as_of + dt.timedelta(days=days)).cast("timestamp_ntz")
+    start = ntz_literal(as_of)
+    end = ntz_literal(as_of + dt.timedelta(days=days))
     return fixtures.where(F.col("kickoff").between(start, end)).select(
         "fixture_id", "league", "kickoff", "home", "away", "status"
     )

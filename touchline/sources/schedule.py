@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.order import ntz_literal
 from touchline.sources.feed import OPEN_FROM
 
 # Schedule kickoffs are written day first with a 24-hour clock.
@@ -21,10 +22,9 @@ def latest_schedule_rows(rows: DataFrame) -> DataFrame:
 
 
 def schedule_kickoff(raw):
-    """Parse 'dd/mm/yyyy HH:MM'; other text such as 'TBC' and impossible values give null."""
-    return F.try_to_timestamp(
-        F.when(raw.rlike(SCHEDULE_KICKOFF), raw), F.lit("dd/MM/yyyy HH:mm")
-    ).cast("timestamp_ntz")
+    """Parse 'dd/mm/yyyy HH:MM' as a zone-less time; 'TBC', other text and impossible values give null."""
+    iso = F.regexp_replace(raw, SCHEDULE_KICKOFF, "$3-$2-$1 $4:$5:00")
+    return F.when(raw.rlike(SCHEDULE_KICKOFF), iso).try_cast("timestamp_ntz")
 
 
 def schedule_fixtures(
@@ -32,8 +32,8 @@ def schedule_fixtures(
 ) -> DataFrame:
     """Schedule fixtures kicking off within ``days`` of the clock, both ends inclusive."""
     latest = latest_schedule_rows(rows)
-    start = F.lit(as_of).cast("timestamp_ntz")
-    end = F.lit(as_of + dt.timedelta(days=days)).cast("timestamp_ntz")
+    start = ntz_literal(as_of)
+    end = ntz_literal(as_of + dt.timedelta(days=days))
     out = latest.select(
         "schedule_file",
         "match_number",
