@@ -18,7 +18,7 @@ from touchline.operators import elo, features, standardize, teams
 from touchline.plans.modelling import _fit_market_models
 from touchline.sources import team_json
 from touchline.sources.model_store import save_models
-from touchline.sources.season_store import read_season_store, write_partitioned, write_season_store
+from touchline.sources.season_store import write_partitioned, write_season_store
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
 
+def _stage(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
+    """Write one stage and read it back with its own schema, so an empty stage still reads."""
+    write_partitioned(df, path, *partition_cols)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def refresh_season(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, train: bool = True) -> DataFrame:
     """Replace the seasons present in ``landed`` and rebuild the derived tables.
 
@@ -41,30 +47,21 @@ def refresh_season(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
     store = warehouse.path("season_store")
     write_season_store(standardize.latest_copies(landed), store)
 
-    matches = standardize.standardize_matches(read_season_store(spark, store).select(*landed.columns))
-    write_partitioned(matches, warehouse.path("matches"), "league", "season")
-    matches = spark.read.parquet(warehouse.path("matches"))
+    stored = spark.read.schema(landed.schema).parquet(store).select(*landed.columns)
+    matches = _stage(standardize.standardize_matches(stored), warehouse.path("matches"), "league", "season")
 
-    rated = features.rate_matches(matches)
-    write_partitioned(rated, warehouse.path("rated_matches"), "league")
-    rated = spark.read.parquet(warehouse.path("rated_matches"))
+    rated = _stage(features.rate_matches(matches), warehouse.path("rated_matches"), "league")
     history = rated.select(*elo.MATCH_KEY, "home_elo", "away_elo", "delta")
 
-    ratings = elo.current_ratings(history)
-    write_partitioned(ratings, warehouse.path("ratings"), "league")
-    ratings = spark.read.parquet(warehouse.path("ratings"))
+    ratings = _stage(elo.current_ratings(history), warehouse.path("ratings"), "league")
     team_json.write_league_documents(team_json.ratings_json(ratings), "ratings_json", warehouse.path("ratings_json"))
 
-    market = features.market_feature_matrix(rated)
-    write_partitioned(market, warehouse.path("market_features"), "league")
-    market = spark.read.parquet(warehouse.path("market_features"))
+    market = _stage(features.market_feature_matrix(rated), warehouse.path("market_features"), "league")
 
     if train:
         save_models(_fit_market_models(market), warehouse.path("models"))
 
-    form = teams.team_form_snapshot(market)
-    write_partitioned(form, warehouse.path("team_form"), "league")
-    form = spark.read.parquet(warehouse.path("team_form"))
+    form = _stage(teams.team_form_snapshot(market), warehouse.path("team_form"), "league")
     team_json.write_league_documents(team_json.form_json(form), "form_json", warehouse.path("form_json"))
 
     sizes = [
