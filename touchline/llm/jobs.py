@@ -13,6 +13,7 @@ from touchline.llm.lines import drop_repeated_lines
 from touchline.llm.near import near_duplicates
 from touchline.llm.packing import best_fit_packing, token_pieces
 from touchline.llm.quality import quality_sample
+from touchline.llm.repeats import drop_repeated_strings
 from touchline.llm.tokens import read_tokenizer, token_counts
 
 SEQUENCE_TOKENS = 4096
@@ -24,6 +25,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that start in an earlier one."""
+    return drop_repeated_strings(_table(spark, data_dir, "documents")).drop("kept_text")
+
+
 def sample_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents worth training on, with their log weight and sampling key."""
     return quality_sample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
