@@ -110,3 +110,13 @@ def test_clock_and_kickoffs_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert fx[0]["kickoff"] == dt.datetime(2026, 3, 8, 2, 30)
     assert [r["kickoff"] for r in s] == [dt.datetime(2026, 3, 15)]
+
+
+def test_text_after_a_document_makes_the_body_invalid(spark):
+    item = '{"fixture":{"id":1,"timestamp":1},"teams":{"home":{"name":"a"},"away":{"name":"b"}}}'
+    good = '{"response":[' + item + "]}"
+    bodies = [good, good + " xyz", good + good, good + "," + good, good[:-3], "{}", ""]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "payload_id long, body string")
+    rows = rows.selectExpr("*", "timestamp_ntz'2026-01-01' fetched_at", "'L' request_league", "200 http_status")
+    found = {r["payload_id"]: r["reason"] for r in feed.feed_payload_errors(rows).collect()}
+    assert found == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "empty", 6: "bad_json"}

@@ -34,3 +34,16 @@ def test_repeat_is_harmless_and_corrections_change_later_ratings_only(spark, scr
     changed = sorted(k for k in before if before[k] != after[k])
     assert changed and min(changed)[0] > dt.date(2025, 8, 11)
     assert all(before[k] == after[k] for k in before if k[0] <= dt.date(2025, 8, 11))
+
+
+def test_landing_one_file_leaves_the_season_s_other_file(spark, scratch):
+    wh = Warehouse(f"{scratch}/wh")
+    rows = _season(dt.datetime(2026, 3, 1), ["H", "D", "A"])
+    east = [result_row(source_file="data/L1/east/2025-2026.csv", fetched_at=dt.datetime(2026, 3, 1), league="L1",
+                       season="2025-2026", date_raw="01/10/25", home_team="X", away_team="Y", result="H")]
+    refresh_season(spark, results_df(spark, rows + east), wh, train=False)
+    newer = _season(dt.datetime(2026, 3, 8), ["D"])
+    assert refresh_season(spark, results_df(spark, newer), wh, train=False).first()["matches"] == 25
+    after = _history(spark, wh)
+    refresh_season(spark, results_df(spark, rows), wh, train=False)
+    assert _history(spark, wh) == after

@@ -59,7 +59,7 @@ def _fold(k: float, home_adv: float, initial: float, carry: Sequence[str], seede
                 away_pre[i] = ra
                 deltas[i] = delta
                 ratings[hk] = rh + delta
-                ratings[ak] = ra - delta
+                ratings[ak] = get(ak, initial) - delta
             out = pdf[["league", "match_date", "home_team", "away_team", *carry]].copy()
             out["home_elo"] = home_pre
             out["away_elo"] = away_pre
@@ -185,13 +185,15 @@ def rating_history(history: DataFrame) -> DataFrame:
 def team_ratings_after(history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per team and match with the team's rating right after that match."""
     extra = [F.col(c) for c in carry]
+    # A team listed against itself gains what it loses.
+    delta = F.when(F.col("home_team") == F.col("away_team"), 0.0).otherwise(F.col("delta"))
     home = F.struct(
         F.col("home_team").alias("team"),
-        (F.col("home_elo") + F.col("delta")).alias("elo_after"),
+        (F.col("home_elo") + delta).alias("elo_after"),
     )
     away = F.struct(
         F.col("away_team").alias("team"),
-        (F.col("away_elo") - F.col("delta")).alias("elo_after"),
+        (F.col("away_elo") - delta).alias("elo_after"),
     )
     return history.select(
         "league", *MATCH_ORDER, *extra, F.inline(F.array(home, away))

@@ -213,8 +213,11 @@ def result_corrections(raw: DataFrame) -> DataFrame:
         raw.where(F.col("date_raw").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
     )
     outcome = F.struct("home_goals", "away_goals", "result")
+    match = ("source_file", "date_raw", "home_team", "away_team")
+    # A copy that lists a match twice counts with its last line.
+    rows = rows.groupBy(*match, "fetched_at").agg(F.max_by(outcome, "line_no").alias("o")).select(*match, "fetched_at", "o.*")
     seen = F.struct("fetched_at", "home_goals", "away_goals", "result")
-    grouped = rows.groupBy("source_file", "date_raw", "home_team", "away_team").agg(
+    grouped = rows.groupBy(*match).agg(
         F.min(outcome).alias("lo"),
         F.max(outcome).alias("hi"),
         F.min_by(seen, F.col("fetched_at")).alias("first"),

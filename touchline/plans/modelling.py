@@ -23,7 +23,7 @@ from touchline.session import checkpoint_root
 from touchline.sources.model_store import load_models, save_models
 from touchline.sources.tables import MATCH_RESULTS
 
-_FITTED: dict[tuple[str, str], dict[str, PipelineModel]] = {}
+_FITTED: dict[str, dict[str, PipelineModel]] = {}
 
 # Shots-on-target means assumed when the basic forest prices a fixture:
 # home and away for the value strategy, and for the low-risk strategy.
@@ -36,8 +36,9 @@ def _table_fingerprint(spark: SparkSession, data_dir: str) -> str:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{MATCH_RESULTS}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
-    for status in fs.listStatus(path):
+    parts, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        status = files.next()
         parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
     return "|".join(sorted(parts))
 
@@ -56,10 +57,11 @@ def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
 def _load_saved(spark: SparkSession, data_dir: str, kind: str, names) -> dict[str, PipelineModel] | None:
     """Models saved by an earlier run on the same tables, or None when there are none."""
     path = model_path(spark, data_dir, kind)
-    try:
-        return load_models(path, names)
-    except Exception:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folders = [hadoop.Path(f"{path}/{name}") for name in names]
+    if not all(f.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(f) for f in folders):
         return None
+    return load_models(path, names)
 
 
 def _fit_result_model(train: DataFrame) -> PipelineModel:
@@ -80,7 +82,7 @@ def _fit_market_models(train: DataFrame) -> dict[str, PipelineModel]:
 
 def result_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The 1X2 forest trained on the chronologically first 80% of the basic table."""
-    key = (data_dir, "result")
+    key = model_path(spark, data_dir, "basic")
     if key not in _FITTED:
         saved = _load_saved(spark, data_dir, "basic", ["result"])
         if saved is None:
@@ -94,7 +96,7 @@ def result_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def market_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel]:
     """The four market forests trained on the whole market table."""
-    key = (data_dir, "markets")
+    key = model_path(spark, data_dir, "markets")
     if key not in _FITTED:
         saved = _load_saved(spark, data_dir, "markets", [m for m, _, _ in models.MARKET_MODELS])
         if saved is None:
@@ -110,7 +112,7 @@ def train_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 1X2 forest on the training rows and report holdout accuracy."""
     split = features.chronological_split(inputs.basic_features(spark, data_dir)).persist()
     model = _fit_result_model(split.where(F.col("split") == "train"))
-    _FITTED[(data_dir, "result")] = {"result": model}
+    _FITTED[model_path(spark, data_dir, "basic")] = {"result": model}
     save_models({"result": model}, model_path(spark, data_dir, "basic"))
     report = models.accuracy_report(model, split.where(F.col("split") == "test"), "label_result", 3)
     counts = split.agg(
@@ -130,7 +132,7 @@ def train_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four market forests on every row and report their training accuracy."""
     table = inputs.market_features(spark, data_dir).persist()
     fitted = _fit_market_models(table)
-    _FITTED[(data_dir, "markets")] = fitted
+    _FITTED[model_path(spark, data_dir, "markets")] = fitted
     save_models(fitted, model_path(spark, data_dir, "markets"))
     report = models.market_report(fitted, table, models.MARKET_MODELS)
     rows = [(m, r["rows"], int(r["classes"]), r["accuracy"]) for m, r in report.items()]

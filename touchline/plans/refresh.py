@@ -18,7 +18,8 @@ from touchline.operators import elo, features, standardize, teams
 from touchline.plans.modelling import _fit_market_models
 from touchline.sources import team_json
 from touchline.sources.model_store import save_models
-from touchline.sources.season_store import write_partitioned, write_season_store
+from touchline.sources.season_store import write_partitioned
+from touchline.streaming.jobs import upsert_season_rows
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,17 @@ def _stage(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
 
 
 def refresh_season(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, train: bool = True) -> DataFrame:
-    """Replace the seasons present in ``landed`` and rebuild the derived tables.
+    """Land new copies of result files and rebuild the derived tables.
+
+    A newer copy replaces that file's rows; an older one changes nothing, and
+    other files of the season stay as they are.
 
     Returns one row per league with the rebuilt table sizes: matches, rated
     teams, market feature rows and teams with a form record. Errors propagate;
     a failed stage leaves earlier tables written and later ones untouched.
     """
     store = warehouse.path("season_store")
-    write_season_store(standardize.latest_copies(landed), store)
+    upsert_season_rows(landed, store)
 
     stored = spark.read.schema(landed.schema).parquet(store).select(*landed.columns)
     matches = _stage(standardize.standardize_matches(stored), warehouse.path("matches"), "league", "season")

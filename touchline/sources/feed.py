@@ -26,7 +26,10 @@ FIXTURE_COLUMNS = ("fixture_id", "league", "kickoff", "home", "away", "status",
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads with the parsed body ``doc`` (null when absent or not valid JSON)."""
-    return payloads.withColumn("doc", F.try_parse_json(F.col("body")))
+    # Inside brackets, text after the document makes the whole invalid instead of being skipped.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return payloads.withColumn("doc", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
 
 
 def _non_empty_errors(doc: Column) -> Column:
