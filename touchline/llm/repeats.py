@@ -156,7 +156,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     judged = runs.join(firsts, ["gram", "whole"])
     spans = judged.where("rank > first").select("row", "start", "length").distinct()
     ends = judged.where("split and rank = first").groupBy("row").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
-    strings = rows.select("row", "rank", "text").join(ends, "row").dropDuplicates(["row"]).mapInArrow(_strings, "string long, rank long, row long, start int").checkpoint()
+    strings = rows.select("row", "rank", "text").join(ends, "row").dropDuplicates(["row"]).mapInArrow(_strings, "string long, rank long, row long, start int")
     earliest = strings.groupBy("string").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("string", "first")
     single = strings.join(earliest, "string").where("rank > first").select("row", "start", F.lit(LENGTH).alias("length"))
     gone = spans.union(single).groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
