@@ -155,12 +155,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     apart = rooted(lists)
     split = apart.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value")
     apart = apart.join(split, "value", "left_semi").drop("weight")
-    other = apart.where("early").select("value", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "n_shingles", "own", "error")))
+    met = apart.groupBy("node").agg(F.collect_list("value").alias("values"), F.collect_list(F.when(F.col("early"), F.col("value"))).alias("early_values"))
+    apart = apart.join(met, "node")
+    other = apart.where("early").select("value", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "n_shingles", "own", "error", "early_values")))
     most = (F.col("n_shingles") + F.col("other_n_shingles")) * ((100 - percent) / (100 + percent)) + DEVIATIONS * F.sqrt(F.col("error") + F.col("other_error"))
     rest = (
         apart.join(other, "value")
         .where("root <> other_root and n_shingles >= other_n_shingles")
         .where((F.col("other_n_shingles") * 100 >= F.col("n_shingles") * percent) & (F.col("own") + F.col("other_own") <= most + 1e-6))
+        # Of all lists in which two nodes meet, only one gives the pair.
+        .where(F.array_min(F.array_intersect("values", "other_early_values")) == F.col("value"))
         .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
