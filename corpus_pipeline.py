@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 from touchline.llm.contamination import contaminated
 from touchline.llm.jobs import END_ID, SEQUENCE_TOKENS
 from touchline.llm.lines import drop_repeated_lines
-from touchline.llm.near import near_duplicates
+from touchline.llm.near import later_copies
 from touchline.llm.packing import best_fit_packing, token_pieces
 from touchline.llm.quality import quality_sample
+from touchline.llm.text import row_key
 from touchline.llm.tokens import read_tokenizer
 from touchline.session import scratch_path
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is (left_semi) or is not (left_anti) in ``ids``; null equals null."""
-    ids = ids.select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), how)
+def _only(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose row key is (left_semi) or is not (left_anti) in ``rows``."""
+    rows = rows.select(F.col("row").alias("_row")).distinct()
+    return docs.join(rows, row_key() == F.col("_row"), how)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return _only(docs, quality_sample(docs, spark.read.parquet(f"{data_dir}/labels.parquet")), "left_semi")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return _only(docs, quality_sample(docs.withColumn("row", row_key()), labels, key="row"), "left_semi")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,12 +40,16 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("not kept"), "left_anti")
+    copies = later_copies(docs).checkpoint()
+    repeated = copies.where("first")
+    return _only(docs, copies, "left_anti").unionByName(_only(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _only(docs, contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "left_anti")
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = contaminated(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _only(docs, found.withColumnRenamed("doc_id", "row"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

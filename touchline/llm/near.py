@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
-from touchline.llm.text import mix, shingles, slices, words
+from touchline.llm.text import mix, row_key, shingles, slices, words
 from touchline.session import ensure_checkpoint_dir
 
 SKETCH = 128
@@ -104,16 +104,13 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
     )
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, holder (the xxhash64 of its text), n_shingles and root.
 
     Two documents are linked when their sets of distinct ``size``-word shingles
     have at least ``percent`` (80 or more) of their union in common; a shorter
-    text is one shingle. component_id is the smallest doc_id reachable over
-    links, and the row that has it is kept. A text without words is linked with
-    nothing and kept. Repeated rows tie and share their fate. A row without
-    doc_id takes its component's id and is kept only where the whole component
-    has none. Columns other than doc_id and text are ignored.
+    text is one shingle. Documents reachable over links have the same root. A
+    text without words has no shingles and no group; its root means nothing.
     """
     if percent < 80:
         raise ValueError("sketches find pairs of 80 percent and more")
@@ -167,8 +164,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     more = _links(rest, nodes, docs, size, percent)
     if not more.isEmpty():
         roots = components(links.union(more))
-    members = rooted(sets.select("doc_id", "node", "n_shingles"))
+    return rooted(sets.select("doc_id", "holder", "node", "n_shingles")).drop("node")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    Documents are linked as in near_groups. component_id is the smallest doc_id
+    reachable over links, and the row that has it is kept. A text without words
+    is linked with nothing and kept. Repeated rows tie and share their fate. A
+    row without doc_id takes its component's id and is kept only where the whole
+    component has none. Columns other than doc_id and text are ignored.
+    """
+    members = near_groups(docs, size, percent)
     least = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = members.join(least, "root")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def later_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Keys (row, see row_key) of the rows of ``docs`` that are near copies of another row, and whether it comes first.
+
+    Of a group the row with the smallest doc_id comes first; rows without one
+    come last. A first row is only listed if it occurs several times, id and
+    text alike; one of these is to stay.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "holder").alias("place")
+    places = near_groups(docs, size, percent).where("n_shingles > 0").groupBy("root", place).agg(F.count(F.lit(1)).alias("times"))
+    least = places.groupBy("root").agg(F.min("place").alias("least"))
+    found = places.join(least, "root").withColumn("first", F.col("place").eqNullSafe(F.col("least"))).where("not first or times > 1")
+    return found.select("place.doc_id", "place.holder", "first").select(row_key(F.col("holder")).alias("row"), "first")

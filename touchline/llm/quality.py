@@ -184,22 +184,23 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> floa
             return values[-1][0]
 
 
-def importance_sample(weighted: DataFrame, size: int, seed: int = 0, temperature: float = TEMPERATURE) -> DataFrame:
+def importance_sample(weighted: DataFrame, size: int, seed: int = 0, temperature: float = TEMPERATURE, key: str = "doc_id") -> DataFrame:
     """Sample ``size`` rows without replacement, with odds exp(log_weight / temperature), by Gumbel top-k.
 
-    The noise comes from a hash of doc_id and ``seed``, so a repeated task draws
-    the same. Rows that repeat an id tie and stay or go together; rows without
-    an id share one draw. ``weighted`` is read several times; store it first.
+    The noise comes from a hash of ``key`` and ``seed``, so a repeated task draws
+    the same. Rows that repeat a key, or have none, share one draw. ``weighted`` is read several times; store it first.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11).cast("double") + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11).cast("double") + 0.5) / float(1 << 53)
     keyed = weighted.withColumn("sampling_key", F.col("log_weight") / temperature - F.log(-F.log(uniform)))
     if size <= 0:
         return keyed.where(F.lit(False))
     return keyed.where(F.col("sampling_key") >= kth_largest(keyed, "sampling_key", size))
 
 
-def quality_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents worth training on: every column of doc_id and the weights, one row for each document kept.
+def quality_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents worth training on: ``key`` and the weights, one row for each document kept.
+
+    ``key`` is the column of ``docs`` that tells rows apart; labels always go by doc_id.
 
     Target text is labelled good and not toxic; raw text is labelled poor or
     toxic. As many documents are sampled as have a log weight of REJECT_BELOW
@@ -207,7 +208,7 @@ def quality_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     quality, toxic = F.col("quality"), F.col("toxic")
     model = fit_weights(docs, labels, (quality == 1) & (F.coalesce(toxic, F.lit(0)) == 0), [toxic == 1, quality == 0])
-    weighted = log_weights(docs.select("doc_id", "text"), model).select("doc_id", "log_weight")
+    weighted = log_weights(docs.select(key, "text"), model).select(key, "log_weight")
     ensure_checkpoint_dir(docs.sparkSession)
     weighted = weighted.checkpoint()
-    return importance_sample(weighted, weighted.where(F.col("log_weight") >= REJECT_BELOW).count())
+    return importance_sample(weighted, weighted.where(F.col("log_weight") >= REJECT_BELOW).count(), key=key)

@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 _PIECE = 1 << 20
@@ -22,6 +24,14 @@ WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def row_key(text_hash: Column | None = None) -> Column:
+    """Key of a row by its doc_id and text, so that rows without an id or with a repeated one stay apart.
+
+    Pass ``text_hash``, the xxhash64 of text, where the text itself is gone.
+    """
+    return F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text") if text_hash is None else text_hash)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over the whole range (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
