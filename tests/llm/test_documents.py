@@ -8,9 +8,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.llm import language_model
 from touchline.llm.contamination import contaminated
 from touchline.llm.exact import exact_duplicates
 from touchline.llm.html import extract_main_text, minimum_cut
@@ -158,6 +160,47 @@ def test_language_model_predicts_held_out_text_better_than_counts(spark):
     assert score > 0.9 * base
 
 
+def test_network_gradient():
+    """Each part's slope agrees with the loss on either side."""
+    draw = np.random.default_rng(1)
+    network = language_model.new_network(np.zeros(language_model.SLOTS), 3).astype(np.float64)
+    slots = draw.integers(1, 5, 40) + language_model.CLASSES * draw.integers(0, 3, 40)
+    bounds = np.array([0, 7, 7, 40])
+    tokens, before, owner = language_model._lanes(slots, bounds)
+    state = np.zeros((tokens.shape[1], language_model.STATES))
+    slope, _ = language_model._gradient(language_model._parts(network), before, tokens, owner >= 0, state)
+
+    def loss(values):
+        return -language_model.slot_scores(values, slots, bounds).sum() * np.log(10) / 43
+
+    slopes = language_model._parts(slope)
+    for name, part in language_model._parts(network).items():
+        at = np.unravel_index(np.abs(slopes[name]).argmax(), part.shape)
+        old, sides = part[at], []
+        for step in (0.01, -0.01):
+            part[at] = old + step
+            sides.append(loss(network))
+        part[at] = old
+        assert slopes[name][at] == pytest.approx((sides[0] - sides[1]) / 0.02, rel=0.02), name
+
+
+def test_training_runs_add_no_ends():
+    slots = np.arange(1, 2_001)
+    tokens, before, owner = language_model._lanes(slots, np.array([0, 2_000]), 512)
+    assert tokens.shape[1] > 1 and (owner >= 0).sum() == 2_001 and ((tokens == 0) & (owner >= 0)).sum() == 1
+    assert sorted(before[owner >= 0]) == list(range(2_001))
+
+
+def test_language_model_hears_words_of_one_class_apart(spark):
+    """All words end alike, and each decides the next one: only the order tells the texts apart."""
+    cycle = ["baron", "felon", "melon", "talon", "colon", "salon"]
+    rows = [(i, " ".join(cycle[(i + k) % 6] for k in range(120))) for i in range(300)]
+    rows += [(1_000, " ".join(cycle * 20)), (1_001, " ".join(cycle[::-1] * 20))]
+    out = document_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1_000)
+    score = {r.doc_id: r.score for r in out.where("held_out").collect()}
+    assert score[1_000] > 0.7 * score[1_001]
+
+
 def test_token_counts(docs, rows):
     definition = read_tokenizer("byte_bpe_50k.json")
     tokenizer = load_tokenizer(definition)
