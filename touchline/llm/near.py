@@ -54,7 +54,8 @@ def _sketched(size: int):
             total = np.zeros(batch.num_rows, np.uint64)
             np.add.at(total, row, mix(hashes + np.uint64(1)))
             least = np.arange(len(row)) - ends[row] < SKETCH
-            sketch = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.minimum(n, SKETCH))]), pa.int32()), pa.array(hashes[least].view(np.int64)))
+            # Without their lowest bit, hashes keep their order as signed numbers.
+            sketch = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.minimum(n, SKETCH))]), pa.int32()), pa.array((hashes[least] >> np.uint64(1)).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("holder"), pa.array(mix(total + n.astype(np.uint64)).view(np.int64)), pa.array(n), sketch],
                 names=["doc_id", "holder", "node", "n_shingles", "sketch"],
@@ -126,20 +127,30 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.min("holder").alias("holder"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    values = nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+    share, n = percent / 100, F.col("n_shingles")
+    # Similar sets have at least this many values in both sketches, seen from the larger set and from the smaller one.
+    # The larger set's sketch ends first, and the smaller set only knows how large the other can be.
+    as_larger = _least_hits(share, F.col("held"), n)
+    whole = F.ceil(n * (2 * share / (1 + share)) - 1e-6).cast("int")
+    as_smaller = F.when(n <= SKETCH * share, whole).otherwise(F.least(whole, _least_hits(share, F.lit(SKETCH), n / share)))
+    # So many of a set's lowest values are within the range of any similar set's sketch.
+    in_range = F.when(n <= SKETCH * share, F.col("held")).otherwise(F.least(as_larger, as_smaller))
+    values = (
+        nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.posexplode("sketch").alias("place", "value"))
+        .select("node", "n_shingles", "held", (F.col("place") < in_range).alias("reached"), "value")
+    )
     common = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     rarest = F.array_sort(F.collect_list(F.struct("holders", "value")))
-    # Similar sets share at least this much of the larger and of the smaller one, so that they meet in their rarest values.
-    larger = F.size("shared") - _least_hits(percent / 100, F.col("held"), F.col("n_shingles")) + 1
-    smaller = F.size("shared") - _least_hits(2 * percent / (100 + percent), F.col("held"), F.col("n_shingles")) + 1
+    larger, smaller = (F.size("shared") - least + 1 for least in (as_larger, as_smaller))
     # What no other document has counts against any pair: the estimate and the square of its error.
-    own = (1 - F.size("shared") / F.col("held")) * F.col("n_shingles")
-    error = F.pow("n_shingles", F.lit(2)) / F.col("held") * (1 - F.col("held") / F.col("n_shingles")) / 8
+    own = (1 - F.col("met") / in_range) * n
+    error = F.pow(n, F.lit(2)) / in_range * (1 - in_range / n) / 8
     lists = (
-        values.join(common, "value").groupBy("node", "held", "n_shingles").agg(rarest.alias("shared")).where(larger > 0)
+        values.join(common, "value").groupBy("node", "held", "n_shingles")
+        .agg(rarest.alias("shared"), F.count_if("reached").alias("met")).where(F.greatest(larger, smaller) > 0)
         .withColumn("weight", F.aggregate("shared", F.lit(0).cast("long"), lambda total, entry: total + entry["holders"]))
-        .select("node", "n_shingles", "weight", own.alias("own"), error.alias("error"), smaller.alias("smaller"), F.posexplode(F.slice("shared", 1, larger)).alias("at", "entry"))
-        .select("node", "n_shingles", "weight", "own", "error", "entry.value", (F.col("at") < F.col("smaller")).alias("early")).checkpoint()
+        .select("node", "n_shingles", "weight", own.alias("own"), error.alias("error"), larger.alias("larger"), smaller.alias("smaller"), F.posexplode(F.slice("shared", 1, F.greatest(larger, smaller))).alias("at", "entry"))
+        .select("node", "n_shingles", "weight", "own", "error", "entry.value", (F.col("at") < F.col("larger")).alias("late"), (F.col("at") < F.col("smaller")).alias("early")).checkpoint()
     )
     heads = lists.groupBy("value").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
     tried = lists.join(heads, "value").where("node <> b").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct().checkpoint()
@@ -155,7 +166,7 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     other = apart.where("early").select("value", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "n_shingles", "own", "error")))
     most = (F.col("n_shingles") + F.col("other_n_shingles")) * ((100 - percent) / (100 + percent)) + DEVIATIONS * F.sqrt(F.col("error") + F.col("other_error"))
     rest = (
-        apart.join(other, "value")
+        apart.where("late").join(other, "value")
         .where("root <> other_root and n_shingles >= other_n_shingles")
         .where((F.col("other_n_shingles") * 100 >= F.col("n_shingles") * percent) & (F.col("own") + F.col("other_own") <= most + 1e-6))
         .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
