@@ -47,9 +47,10 @@ def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Where the models fitted on this folder's current tables are kept.
 
     The folder name digests the data folder and its result table's file
-    metadata, so changed inputs never load models fitted on older data.
+    metadata, so changed inputs never load models fitted on older data, and the
+    forests' depth, so shallower ones are fitted again.
     """
-    key = data_dir.rstrip("/") + "#" + _table_fingerprint(spark, data_dir)
+    key = data_dir.rstrip("/") + "#" + _table_fingerprint(spark, data_dir) + f"#{models.MAX_DEPTH}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/touchline/models/{digest}/{kind}"
 
