@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from touchline.llm.text import slices
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|title|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -35,6 +36,9 @@ _BLOCKS = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Elements whose text is no part of the text around them. Pages often leave out their end tags.
+_CONTROLS = frozenset("button iframe object select svg template".split())
+
 # Elements and class, id or role words that mark page furniture, and those that mark the article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form head header menu nav".split())
 _FURNITURE_NAMES = frozenset(
@@ -44,6 +48,9 @@ _FURNITURE_NAMES = frozenset(
     "promotion recommended related replies reply respond search share sharing sidebar signup skyscraper social sponsor sponsored "
     "subscribe taboola tags toc toolbar widget".split()
 )
+# Names of a page's parts that its wrappers also bear, to say what lies beside or inside them.
+_LAYOUT_NAMES = frozenset("footer header nav navbar sidebar toc widget".split())
+_BESIDE = re.compile(r"(?:has|with|no|without)[-_]")
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _ARTICLE_NAMES = frozenset("article articlebody content entry main maincontent post story".split())
 
@@ -52,16 +59,33 @@ FURNITURE, ARTICLE, APART = -80, 40, (10, 5, 1)
 
 def _standing(tag: str, rest: str, outer: int) -> int:
     """Evidence that an element's text is content (positive) or furniture, given its parent's; the innermost mark counts."""
-    names = {w for found in _NAMES.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())} if "=" in rest else set()
+    given = " ".join("".join(found) for found in _NAMES.findall(rest)).lower().split() if "=" in rest else []
+    parts = [set(re.split(r"[^a-z0-9]+", name)) - {""} for name in given if not _BESIDE.match(name)]
+    names = set().union(*parts)
+    if any(part and part <= _ARTICLE_NAMES for part in parts):
+        names -= _LAYOUT_NAMES
     if tag in _ARTICLE_TAGS and not names & (_FURNITURE_NAMES - {"header"}):
         return ARTICLE
     if tag == "header" and outer == ARTICLE:
         return outer
-    if tag in _FURNITURE_TAGS or (names & _FURNITURE_NAMES and tag not in ("html", "body")) or (rest and _HIDDEN.search(rest)):
+    if tag in _FURNITURE_TAGS or tag in _CONTROLS or (names & _FURNITURE_NAMES and tag not in ("html", "body")) or (rest and _HIDDEN.search(rest)):
         return FURNITURE
     return ARTICLE if names & _ARTICLE_NAMES and outer >= 0 else outer
 
 
+def _control_ends(marks: list[re.Match]) -> dict[int, int]:
+    """Number of the end tag for each control's start tag; those that close themselves or are never closed have none."""
+    ends, began = {}, {}
+    for i, m in enumerate(marks):
+        if m["tag"] and (tag := m["tag"].lower()) in _CONTROLS:
+            if not m["end"]:
+                if not m["rest"].endswith("/"):
+                    began.setdefault(tag, []).append(i)
+            elif began.get(tag):
+                ends[began[tag].pop()] = i
+    return ends
+
+
 def text_blocks(html: str) -> list[tuple[str, int, float, tuple[int, ...], str]]:
     """The page's non-empty blocks: text, standing, share of link text, path of element numbers, and tag."""
     blocks, parts = [], []
@@ -85,17 +109,30 @@ def text_blocks(html: str) -> list[tuple[str, int, float, tuple[int, ...], str]]
             total += size
             linked += size * (links > 0)
 
-    for m in _MARKUP.finditer(html):
+    marks = list(_MARKUP.finditer(html))
+    ends = _control_ends(marks)
+    blocks_before = list(accumulate(((m["tag"] or "").lower() in _BLOCKS for m in marks), initial=0))
+    skipped = -1
+    for i, m in enumerate(marks):
+        if i <= skipped:
+            continue
         add(html[at : m.start()])
         at = m.end()
         if (tag := m["tag"]) is None:
             continue
         tag = tag.lower()
+        if tag in _CONTROLS and not m["end"]:
+            if i not in ends:
+                continue
+            if blocks_before[ends[i]] == blocks_before[i]:
+                skipped = ends[i]
+                at = marks[skipped].end()
+                continue
         if tag == "br":
             parts.append(" ")
         elif tag == "a":
             links = 0 if m["end"] else 1
-        elif tag in _BLOCKS or (not m["end"] and tag not in _EMPTY and "=" in m["rest"] and _standing(tag, m["rest"], 0) < 0) or (m["end"] and any(s[0] == tag for s in stack)):
+        elif tag in _BLOCKS or (not m["end"] and tag in _CONTROLS) or (not m["end"] and tag not in _EMPTY and "=" in m["rest"] and _standing(tag, m["rest"], 0) < 0) or (m["end"] and any(s[0] == tag for s in stack)):
             flush()
             if m["end"]:
                 if any(s[0] == tag for s in stack):
