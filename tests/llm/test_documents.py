@@ -110,15 +110,15 @@ def test_repeated_lines(spark):
         return line
 
     rows = [(i, "\n".join(edited(draw.choice(base)) for _ in range(draw.randint(1, 4))), "clash", 1) for i in range(60)]
-    rows += [(100, None, None, None), (101, "", None, None)]
+    rows += [(100, None, None, None), (101, "", None, None), (102, "Menu\n\nRead more\n \nMenu", None, None), (103, "Read more\n\nmenu\n ", None, None)]
     seen, expected = [], {}
     for i, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 20 or not any(abs(len(line) - len(o)) < 3 and _edits(line, o) <= 2 for o in seen):
+            edits = 2 if len(line) >= 20 else 0
+            if (len(line) < 20 and not line.strip()) or not any(line == o or (min(len(line), len(o)) >= 20 and abs(len(line) - len(o)) <= edits and _edits(line, o) <= edits) for o in seen):
                 kept.append(line)
-            if len(line) >= 20:
-                seen.append(line)
+            seen.append(line)
         expected[i] = None if text is None else "\n".join(kept)
     found = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert {r.doc_id: r.text for r in found.collect()} == expected

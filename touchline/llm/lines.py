@@ -1,4 +1,4 @@
-"""Repeated lines, also with small edits, removed from all but the first document that has them.
+"""Repeated lines, long ones also with small edits, removed from all but the first document that has them.
 
 Edit join by segments: a line cut into EDITS + 1 segments keeps one of them
 whole under up to EDITS edits. Each distinct line lists its segments in an index
@@ -43,9 +43,9 @@ def _probe_keys(line: Column, length: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row and column of ``docs`` with repeated lines taken out of text, and n_lines and n_removed.
 
-    A line of LEAST_CHARS characters or more is repeated when an earlier one, by
-    doc_id and place, is equal or within EDITS edits; lines are judged on the
-    input, not on what is left. Shorter lines stay. A null text stays null and
+    A line is repeated when an earlier one, by doc_id and place, is equal or, for
+    lines of LEAST_CHARS characters or more, within EDITS edits; lines are judged
+    on the input, not on what is left. Shorter blank lines stay. A null text stays null and
     has no lines. Rows without a doc_id come last; rows with the same doc_id and
     text are judged as one. Columns named n_lines or n_removed are replaced.
     """
@@ -53,14 +53,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
     split = rows.select("row", F.coalesce("doc.doc_id", F.lit(2**63 - 1)).alias("rank"), F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
     length = F.char_length("line")
-    lines = split.where(length >= LEAST_CHARS).withColumn("id", F.xxhash64("line"))
+    lines = split.where((length >= LEAST_CHARS) | F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
+    long = lines.where(length >= LEAST_CHARS)
     firsts = lines.groupBy("id").agg(F.min(F.struct("rank", "row", "at")).alias("first"), F.count(F.lit(1)).alias("times")).checkpoint()
 
-    index = lines.select("id", F.explode(_index_keys(F.col("line"), length)).alias("key")).distinct()
-    probes = lines.select(F.col("id").alias("other"), F.explode(_probe_keys(F.col("line"), length)).alias("key")).distinct()
+    index = long.select("id", F.explode(_index_keys(F.col("line"), length)).alias("key")).distinct()
+    probes = long.select(F.col("id").alias("other"), F.explode(_probe_keys(F.col("line"), length)).alias("key")).distinct()
     pairs = index.join(probes, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = lines.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    texts = long.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
     texts = texts.join(firsts.select("id", "first"), "id").checkpoint()
     a, b = (texts.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}"), F.col("first").alias(f"first_{c}")) for c in "ab")
     edited = (
