@@ -35,19 +35,14 @@ def exact_duplicates(docs: DataFrame, text: Column | None = None) -> DataFrame:
     fingerprints = rows.withColumn("text_sha256", F.sha2("body", 256)).drop("body")
     by_size = rows.join(_shared(rows, "size"), "size", "left_semi")
     by_head = by_size.join(_shared(by_size, "size", "head"), ["size", "head"], "left_semi")
-    members = by_head.select("doc_id", "size", "head", F.sha2("body", 256).alias("digest"))
+    members = by_head.select("doc_id", F.sha2("body", 256).alias("digest"))
     groups = members.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    classes = (
-        members.join(groups.where("group_size > 1"), "digest")
-        .groupBy(F.col("doc_id").alias("id"), F.col("size").alias("n"), F.col("head").alias("h"))
-        .agg(F.max(F.struct("keep_id", "group_size")).alias("group"))
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("size") == F.col("n")) & (F.col("head") == F.col("h"))
-    keep_id = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("group.keep_id"))
-    return fingerprints.join(classes, same, "left").select(
+    copied = groups.where("group_size > 1")
+    keep_id = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return fingerprints.join(copied, F.col("text_sha256") == F.col("digest"), "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
-        F.coalesce("group.group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
     )
