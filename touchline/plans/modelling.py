@@ -48,9 +48,9 @@ def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
 
     The folder name digests the data folder and its result table's file
     metadata, so changed inputs never load models fitted on older data, and the
-    forests' depth, so shallower ones are fitted again.
+    forests' settings, so forests fitted under other ones are fitted again.
     """
-    key = data_dir.rstrip("/") + "#" + _table_fingerprint(spark, data_dir) + f"#{models.MAX_DEPTH}"
+    key = data_dir.rstrip("/") + "#" + _table_fingerprint(spark, data_dir) + f"#{models.MAX_DEPTH}#{models.FIT_ROWS}#{models.TREE_ROWS}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/touchline/models/{digest}/{kind}"
 
@@ -70,15 +70,7 @@ def _fit_result_model(train: DataFrame) -> PipelineModel:
 
 
 def _fit_market_models(train: DataFrame) -> dict[str, PipelineModel]:
-    """Fit the four market forests as concurrent Spark jobs over one persisted table."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fit(spec):
-        market, label, classes = spec
-        return market, models.fit_forest(train, features.MARKET_FEATURES, label, classes, models.MARKET_TREES)
-
-    with ThreadPoolExecutor(max_workers=len(models.MARKET_MODELS)) as pool:
-        return dict(pool.map(fit, models.MARKET_MODELS))
+    return models.fit_forests(train, features.MARKET_FEATURES, models.MARKET_MODELS, models.MARKET_TREES)
 
 
 def result_model(spark: SparkSession, data_dir: str) -> PipelineModel:
