@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.codes import compress_vectors
 from touchline.llm.contamination import contaminated
+from touchline.llm.curriculum import curriculum_mix, dealt_schedules
 from touchline.llm.exact import exact_duplicates
 from touchline.llm.html import extract_main_text
 from touchline.llm.language_model import document_scores
@@ -20,6 +22,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKEN_LIMIT = 1024
 
+# Weights over training time, dealt to the sources in turn: mostly early, mostly late, even.
+# Their integrals are 5, 2 and 1.
+CURRICULUM = [[7, 5, 3], [1, 2, 3], [1, 1, 1]]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -76,3 +82,14 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the component of near copies they belong to, by four-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), size=4)
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training order, with the words that the mix of sources takes from each."""
+    docs = _table(spark, data_dir, "documents")
+    return curriculum_mix(docs, dealt_schedules(docs, CURRICULUM))
+
+
+def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings as short codes, with the error that each leaves."""
+    return compress_vectors(_table(spark, data_dir, "embeddings"))
