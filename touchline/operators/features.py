@@ -56,14 +56,14 @@ def rate_matches(matches: DataFrame, pools: DataFrame | None = None) -> DataFram
     return replay_elo(matches, carry=("season", *STAT_COLUMNS, *ODDS_COLUMNS), pools=pools)
 
 
-def basic_feature_matrix(rated: DataFrame) -> DataFrame:
+def basic_feature_matrix(rated: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Pre-match ratings, five-match venue shots-on-target means and the lenient 1X2 label.
 
     ``rated`` is the output of :func:`rate_matches`. Windows are computed before
     any row is dropped; rows with a null anywhere are dropped afterwards, so
-    dropped rows still feed later windows.
+    dropped rows still feed later windows. ``carry`` names further columns to keep.
     """
-    featured = with_side_features(rated.select(*MATCH_BODY, "home_elo", "away_elo"), BASIC_FORM)
+    featured = with_side_features(rated.select(*MATCH_BODY, *carry, "home_elo", "away_elo"), BASIC_FORM)
     out = featured.select(
         *MATCH_BODY,
         "home_elo",
@@ -71,6 +71,7 @@ def basic_feature_matrix(rated: DataFrame) -> DataFrame:
         "home_sot_avg",
         "away_sot_avg",
         label_result_lenient(F.col("result")).alias("label_result"),
+        *carry,
     )
     return out.dropna("any")
 

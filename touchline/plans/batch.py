@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.ratings import outcome_probabilities
-from touchline.operators import backtest, elo, features, fixtures, rolling, standardize, strategies, teams
+from touchline.operators import (
+    aliases, backtest, elo, features, fixture_merge, fixtures, outlook, quotes, rating_search, rolling, settlement,
+    standardize, strategies, teams,
+)
 from touchline.operators.order import MATCH_KEY
 from touchline.plans import inputs
+from touchline.session import scratch_path
 from touchline.sources import feed, fixture_list, schedule, team_json
-from touchline.sources.tables import FEED_PAYLOADS, SCHEDULE_ROWS, TEAM_ALIASES, read_table
+from touchline.sources.tables import FEED_PAYLOADS, QUOTES, SCHEDULE_ROWS, TEAM_ALIASES, read_table
 
 # ---- season files and matches -------------------------------------------------
 
@@ -333,3 +337,53 @@ def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = inputs.matches(spark, data_dir)
     return teams.pool_summary(m, pools_of(m))
+
+
+# ---- strategy studies and name matching --------------------------------------------
+
+
+def elo_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each K factor and home advantage would have forecast every league."""
+    return rating_search.search_rating_settings(inputs.matches(spark, data_dir), inputs.rating_pools(spark, data_dir))
+
+
+def bankroll_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating-only strategy's balance and worst fall, day by day within each season."""
+    return backtest.bankroll_history(historical_value_bets(spark, data_dir))
+
+
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final points and chances to finish first or last, for every scheduled season."""
+    rows = inputs.schedule_rows(spark, data_dir).select("schedule_file", "line_no", "league", "home", "away", "result_raw")
+    return outlook.season_outlook(aliases.with_teams(rows, inputs.team_names(spark, data_dir, rows)))
+
+
+def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely result-file teams for every feed or schedule name that the alias registry doesn't know."""
+    names = inputs.team_names(spark, data_dir, inputs.fixture_list(spark, data_dir), inputs.schedule_rows(spark, data_dir))
+    return aliases.suggest_teams(names.where("team is null"), team_universe(spark, data_dir))
+
+
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open fixtures' prices at staking time against their closing prices."""
+    return quotes.closing_line_value(
+        read_table(spark, data_dir, QUOTES), inputs.open_fixtures(spark, data_dir), inputs.rating_probabilities(spark, data_dir)
+    )
+
+
+def settle_quoted_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past fixtures linked to their matches, with the outcome of every quoted market."""
+    past = feed.past_fixtures(inputs.fixture_list(spark, data_dir))
+    return settlement.settle_markets(
+        past, inputs.prices(spark, data_dir), inputs.matches(spark, data_dir), inputs.team_names(spark, data_dir, past)
+    )
+
+
+def merge_fixture_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One list of coming fixtures from feed and schedules, stored below the checkpoint folder and read back."""
+    listed = inputs.open_fixtures(spark, data_dir)
+    scheduled = schedule.with_kickoff(inputs.schedule_rows(spark, data_dir))
+    merged = fixture_merge.merge_fixtures(listed, scheduled, inputs.team_names(spark, data_dir, listed, scheduled))
+    path = scratch_path(spark, "merged_fixtures")
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators import elo, features, fixtures, quotes, standardize, teams
-from touchline.sources import feed
-from touchline.sources.tables import FEED_PAYLOADS, MATCH_RESULTS, QUOTES, read_table
+from touchline.operators import aliases, elo, features, fixtures, quotes, standardize, teams
+from touchline.sources import feed, schedule
+from touchline.sources.tables import FEED_PAYLOADS, MATCH_RESULTS, QUOTES, SCHEDULE_ROWS, TEAM_ALIASES, read_table
 
 
 def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,6 @@ def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that later fail cleaning can only merge pools, which keeps replays exact.
     """
-    from pyspark.sql import functions as F
-
     from touchline.functions.names import normalize_team
 
     raw = raw_results(spark, data_dir)
@@ -81,3 +80,19 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixtures.rating_probabilities(open_fixtures(spark, data_dir), ratings(spark, data_dir))
+
+
+def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each schedule's latest copy, with their league and both names as home and away."""
+    rows = schedule.latest_schedule_rows(read_table(spark, data_dir, SCHEDULE_ROWS))
+    return rows.withColumnsRenamed({"home_team": "home", "away_team": "away"}).withColumn(
+        "league", aliases.schedule_league(F.col("schedule_file"))
+    )
+
+
+def team_names(spark: SparkSession, data_dir: str, *sources: DataFrame) -> DataFrame:
+    """The teams that the names in ``sources`` (rows with league, home and away) stand for."""
+    names = aliases.both_sides(sources[0])
+    for rows in sources[1:]:
+        names = names.unionByName(aliases.both_sides(rows))
+    return aliases.resolve_names(names, read_table(spark, data_dir, TEAM_ALIASES), ratings(spark, data_dir))

@@ -11,15 +11,16 @@ none. Training tables are persisted while several passes read them.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.staking import draw_no_bet
-from touchline.operators import features, fixtures, models, strategies, teams
+from touchline.operators import backtest, features, fixtures, models, strategies, teams
 from touchline.plans import inputs
-from touchline.session import checkpoint_root
+from touchline.session import checkpoint_root, ensure_checkpoint_dir
 from touchline.sources.model_store import load_models, save_models
 from touchline.sources.tables import MATCH_RESULTS
 
@@ -296,3 +297,32 @@ def favourite_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(True).alias("known"),
     )
     return strategies.price_picks(picks, inputs.prices(spark, data_dir), "favourite")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """Past home wins staked on forecasts of forests that had only seen earlier seasons.
+
+    Every ``years`` years a new forest learns from all seasons before that year
+    and prices the matches of the seasons until the next one. Seasons before the
+    first forest go without a forecast.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = features.basic_feature_matrix(inputs.rated_matches(spark, data_dir), carry=("season",))
+    year = F.substring("season", 1, 4).cast("int")
+    rows = rows.withColumn("year", year).withColumn("model_year", year - year % years).checkpoint()
+    first = rows.agg(F.min("year")).first()[0]
+    starts = sorted(r[0] for r in rows.select("model_year").distinct().collect() if r[0] > first)
+
+    def forecast(start: int) -> DataFrame:
+        model = _fit_result_model(rows.where(F.col("year") < start))
+        return models.class_probabilities(model, rows.where(F.col("model_year") == start), "r", 3)
+
+    if not starts:
+        scored = rows.limit(0).withColumn("r_2", F.lit(0.0))
+    else:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            parts = list(pool.map(forecast, starts))
+        scored = parts[0]
+        for part in parts[1:]:
+            scored = scored.unionByName(part)
+    return backtest.model_bets(scored.withColumn("p", F.col("r_2")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 _SQL = resources.files("touchline.plans") / "sql"
-_STAGE_ORDER = ("matches", "elo", "fixtures", "features")
+_STAGE_ORDER = ("matches", "elo", "fixtures", "features", "names")
 
 
 def _read(name: str) -> str:

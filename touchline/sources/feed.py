@@ -1,8 +1,7 @@
 """Landed responses of the fixtures feed: quarantine, flattening and the current fixture list.
 
-Each body is parsed once into a VARIANT (``try_parse_json`` gives null for
-text that is not valid JSON), and the few fields used are extracted from it
-with typed paths; bodies of several kB never leave the JVM.
+A body is first tested as a whole, then the few fields used are read from it with
+a fixed schema; bodies of several kB never leave the JVM.
 """
 
 from __future__ import annotations
@@ -21,37 +20,38 @@ RESPONSE_TYPE = (
     "array<struct<fixture:struct<id:bigint,timestamp:bigint,status:struct<short:string>>,"
     "teams:struct<home:struct<name:string>,away:struct<name:string>>>>"
 )
+# ``errors`` may be an object, an array or absent; it is kept as text.
+DOCUMENT_TYPE = f"struct<errors:string,response:{RESPONSE_TYPE}>"
 FIXTURE_COLUMNS = ("fixture_id", "league", "kickoff", "home", "away", "status", "fetched_at")
 
 
-def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads with the parsed body ``doc`` (null when absent or not valid JSON)."""
-    # Inside brackets, text after the document makes the whole invalid instead of being skipped.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return payloads.withColumn("doc", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
-
+def is_json(text: Column) -> Column:
+    """Whether the text is one whole JSON value; repeated keys are allowed, as the standard does.
 
-def _non_empty_errors(doc: Column) -> Column:
-    arr = F.try_variant_get(doc, "$.errors", "array<variant>")
-    obj = F.try_variant_get(doc, "$.errors", "map<string,variant>")
-    return F.coalesce(F.size(arr) > 0, F.lit(False)) | F.coalesce(F.size(obj) > 0, F.lit(False))
+    The text is set between two keys that cannot occur in it, since they hold
+    its own hash. Only if it is one whole value does the object have just these keys.
+    """
+    mark = F.md5(text)
+    wrapped = F.concat(F.lit('{"'), mark, F.lit('":'), text, F.lit(',"end '), mark, F.lit('":0}'))
+    return F.coalesce(F.json_object_keys(wrapped) == F.array(mark, F.concat(F.lit("end "), mark)), F.lit(False))
 
 
-def _response(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$.response", RESPONSE_TYPE)
+def parsed_payloads(payloads: DataFrame) -> DataFrame:
+    """Payloads with the parsed body ``doc``: null if absent or not valid JSON, without fields if not an object."""
+    body = F.col("body")
+    doc = F.from_json(F.when(body.rlike(r"^\s*\{"), body).otherwise(F.lit("{}")), DOCUMENT_TYPE)
+    return payloads.withColumn("doc", F.when(is_json(body), doc))
 
 
 def feed_payload_errors(payloads: DataFrame) -> DataFrame:
     """Payloads that yield no fixtures: 'no_body', 'bad_json', 'error' or 'empty', in that order."""
     p = parsed_payloads(payloads)
-    doc = F.col("doc")
-    response = _response(doc)
+    errors = F.col("doc.errors")
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
-        .when(doc.isNull(), F.lit("bad_json"))
-        .when(_non_empty_errors(doc), F.lit("error"))
-        .when(F.coalesce(F.size(response), F.lit(0)) <= 0, F.lit("empty"))
+        .when(F.col("doc").isNull(), F.lit("bad_json"))
+        .when(errors.rlike(r"^[\[{]") & ~errors.isin("[]", "{}"), F.lit("error"))
+        .when(F.coalesce(F.size("doc.response"), F.lit(0)) <= 0, F.lit("empty"))
     )
     return p.select(
         "payload_id", "fetched_at", "request_league", "http_status", reason.alias("reason")
@@ -61,7 +61,7 @@ def feed_payload_errors(payloads: DataFrame) -> DataFrame:
 def fixture_sightings(payloads: DataFrame) -> DataFrame:
     """One row per response item of every readable payload: a sighting of a fixture."""
     p = parsed_payloads(payloads).select(
-        "payload_id", "fetched_at", "request_league", F.explode(_response(F.col("doc"))).alias("item")
+        "payload_id", "fetched_at", "request_league", F.explode("doc.response").alias("item")
     )
     p = p.withColumn("_kickoff_s", F.col("item.fixture.timestamp"))
     return p.select(
@@ -99,6 +99,11 @@ def open_fixtures(fixtures: DataFrame, as_of: dt.datetime = OPEN_FROM) -> DataFr
     return fixtures.where(F.col("kickoff") >= ntz_literal(as_of))
 
 
+def past_fixtures(fixtures: DataFrame, as_of: dt.datetime = OPEN_FROM) -> DataFrame:
+    """Fixtures that kicked off before the clock."""
+    return fixtures.where(F.col("kickoff") < ntz_literal(as_of))
+
+
 def upcoming_fixtures(
     fixtures: DataFrame, as_of: dt.datetime = OPEN_FROM, days: int = 3
 ) -> DataFrame:

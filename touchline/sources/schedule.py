@@ -42,3 +42,9 @@ def schedule_fixtures(
         F.col("away_team").alias("away"),
     ).where(F.col("kickoff").between(start, end))
     return out.dropDuplicates(["schedule_file", "match_number"])
+
+
+def with_kickoff(rows: DataFrame, as_of: dt.datetime = OPEN_FROM) -> DataFrame:
+    """Latest-copy rows that kick off at or after the clock, one per schedule and match number."""
+    timed = rows.withColumn("kickoff", schedule_kickoff(F.col("date_raw"))).where(F.col("kickoff") >= ntz_literal(as_of))
+    return timed.dropDuplicates(["schedule_file", "match_number"])
