@@ -120,3 +120,15 @@ def test_text_after_a_document_makes_the_body_invalid(spark):
     rows = rows.selectExpr("*", "timestamp_ntz'2026-01-01' fetched_at", "'L' request_league", "200 http_status")
     found = {r["payload_id"]: r["reason"] for r in feed.feed_payload_errors(rows).collect()}
     assert found == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "empty", 6: "bad_json"}
+
+
+def test_whole_body_is_judged(spark):
+    # Made-up bodies: only one whole JSON value is valid, whatever surrounds a valid beginning.
+    bodies = {
+        1: '{"a":1}] xyz', 2: '{"a":1}],[{"b":2}', 3: '{"a":1,"a":2}', 4: '{"a":1}} xyz', 5: '{"a":1},"b":2', 6: "", 7: " [1, 2] ", 8: "{'a':1}", 9: '"text"',
+        10: _body([_item(7, 1773590400, "A", "B")]).replace('"id": 7', '"id": 6, "id": 7'), 11: '{"a":1} {"b":2}', 12: "{}",
+    }
+    df = _payloads(spark, [(i, T0, T0, "L1", 2025, 200, b) for i, b in bodies.items()])
+    reasons = {r["payload_id"]: r["reason"] for r in feed.feed_payload_errors(df).collect()}
+    assert reasons == dict.fromkeys((1, 2, 4, 5, 6, 8, 11), "bad_json") | dict.fromkeys((3, 7, 9, 12), "empty")
+    assert [r["fixture_id"] for r in feed.feed_fixtures(df).collect()] == [7]

@@ -85,3 +85,17 @@ def test_approx_league_summary_bounds(spark, small_dir):
             (F.col("home_goals") + F.col("away_goals")).alias("t")).where("t IS NOT NULL").collect()]
         t = r["approx_median_goals"]
         assert sum(x <= t for x in totals) >= 0.45 * len(totals) and sum(x >= t for x in totals) >= 0.45 * len(totals)
+
+
+def test_walk_forward_rows_follow_their_own_values(spark, small_dir):
+    rows = modelling.walk_forward_backtest(spark, small_dir).collect()
+    basic = {(r["league"], r["match_date"], r["home_team"], r["away_team"]) for r in batch.basic_feature_matrix(spark, small_dir).collect()}
+    keys = {(r["league"], r["match_date"], r["home_team"], r["away_team"]) for r in rows}
+    assert rows and len(keys) == len(rows) and keys <= basic
+    for r in rows:
+        b = r["odds_home"] - 1
+        assert r["model_year"] == int(r["season"][:4]) // 5 * 5 and b > 0 and 0 <= r["p"] <= 1
+        assert math.isclose(r["edge"], r["p"] * r["odds_home"] - 1, abs_tol=1e-12)
+        stake = max((b * r["p"] - (1 - r["p"])) / b / 4 * 100, 0.20) if r["edge"] > 0.05 else None
+        assert stake == pytest.approx(r["stake"]) if stake else r["stake"] is r["profit"] is None
+        assert stake is None or r["profit"] == pytest.approx(stake * b if r["won"] else -stake)

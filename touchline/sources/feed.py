@@ -20,8 +20,9 @@ RESPONSE_TYPE = (
     "array<struct<fixture:struct<id:bigint,timestamp:bigint,status:struct<short:string>>,"
     "teams:struct<home:struct<name:string>,away:struct<name:string>>>>"
 )
-# ``errors`` may be an object, an array or absent; it is kept as text.
-DOCUMENT_TYPE = f"struct<errors:string,response:{RESPONSE_TYPE}>"
+# The parts of a body used, as text, since either may be of any type; ``malformed`` is set if the body isn't JSON.
+DOCUMENT_TYPE = "struct<errors:string,response:string,malformed:string>"
+STRICT = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 FIXTURE_COLUMNS = ("fixture_id", "league", "kickoff", "home", "away", "status", "fetched_at")
 
 
@@ -37,21 +38,28 @@ def is_json(text: Column) -> Column:
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads with the parsed body ``doc``: null if absent or not valid JSON, without fields if not an object."""
+    """Payloads with ``valid`` (the body is JSON), ``errors`` (as text) and ``response`` (null unless an array).
+
+    Of a repeated key the last value counts.
+    """
     body = F.col("body")
-    doc = F.from_json(F.when(body.rlike(r"^\s*\{"), body).otherwise(F.lit("{}")), DOCUMENT_TYPE)
-    return payloads.withColumn("doc", F.when(is_json(body), doc))
+    is_object = body.rlike(r"^\s*\{")
+    parts = payloads.withColumn("doc", F.from_json(F.when(is_object, body), DOCUMENT_TYPE, STRICT))
+    strict = F.when(is_object, F.col("doc.malformed").isNull()).otherwise(F.try_parse_json(body).isNotNull())
+    items = F.when(F.col("doc.response").startswith("["), F.from_json("doc.response", RESPONSE_TYPE))
+    valid = F.coalesce(is_json(body) & strict, F.lit(False))
+    return parts.select("*", valid.alias("valid"), F.col("doc.errors").alias("errors"), F.when(valid, items).alias("response")).drop("doc")
 
 
 def feed_payload_errors(payloads: DataFrame) -> DataFrame:
     """Payloads that yield no fixtures: 'no_body', 'bad_json', 'error' or 'empty', in that order."""
     p = parsed_payloads(payloads)
-    errors = F.col("doc.errors")
+    errors = F.col("errors")
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.col("doc").isNull(), F.lit("bad_json"))
+        .when(~F.col("valid"), F.lit("bad_json"))
         .when(errors.rlike(r"^[\[{]") & ~errors.isin("[]", "{}"), F.lit("error"))
-        .when(F.coalesce(F.size("doc.response"), F.lit(0)) <= 0, F.lit("empty"))
+        .when(F.coalesce(F.size("response"), F.lit(0)) <= 0, F.lit("empty"))
     )
     return p.select(
         "payload_id", "fetched_at", "request_league", "http_status", reason.alias("reason")
@@ -61,7 +69,7 @@ def feed_payload_errors(payloads: DataFrame) -> DataFrame:
 def fixture_sightings(payloads: DataFrame) -> DataFrame:
     """One row per response item of every readable payload: a sighting of a fixture."""
     p = parsed_payloads(payloads).select(
-        "payload_id", "fetched_at", "request_league", F.explode("doc.response").alias("item")
+        "payload_id", "fetched_at", "request_league", F.explode("response").alias("item")
     )
     p = p.withColumn("_kickoff_s", F.col("item.fixture.timestamp"))
     return p.select(
