@@ -69,48 +69,47 @@ def _fold(k: float, home_adv: float, initial: float, carry: Sequence[str], seede
     return fold
 
 
-def _union_find():
-    """Connected components of one league's team graph; a pool is named by its smallest team.
+def _linked_teams():
+    """A function from linked pairs of teams to (league, team, pool), a pool being named by its smallest team.
 
     Built as a closure so executors receive it by value, without importing this package.
     """
 
-    def components(pdf: pd.DataFrame) -> pd.DataFrame:
-        parent: dict[str, str] = {}
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent: dict[tuple, tuple] = {}
 
-        def root(x: str) -> str:
+        def root(x: tuple) -> tuple:
             while parent.setdefault(x, x) != x:
                 parent[x] = parent[parent[x]]
                 x = parent[x]
             return x
 
-        for a, b in zip(pdf["home_team"].to_numpy(dtype=object), pdf["away_team"].to_numpy(dtype=object)):
-            ra, rb = root(a), root(b)
-            if ra != rb:
-                if rb < ra:
-                    ra, rb = rb, ra
-                parent[rb] = ra
-        teams = list(parent)
-        league = pdf["league"].iloc[0] if len(pdf) else None
-        return pd.DataFrame({"league": [league] * len(teams), "team": teams, "pool": [root(t) for t in teams]})
+        for pdf in batches:
+            for league, a, b in zip(*(pdf[c].to_numpy(dtype=object) for c in ("league", "home_team", "away_team")), strict=True):
+                low, high = sorted((root((league, a)), root((league, b))))
+                parent[high] = low
+        yield pd.DataFrame([(league, team, root((league, team))[1]) for league, team in parent], columns=["league", "team", "pool"])
 
-    return components
+    return link
 
 
 def rating_pools(pairs: DataFrame) -> DataFrame:
     """(league, team, pool): teams linked by any match share a pool.
 
     Ratings in one pool never depend on another pool, so pools can be replayed
-    in parallel with exactly the league's results. The input is each league's
-    distinct (home_team, away_team) pairs, so a group holds at most the square
-    of a league's team count, however many matches it has. Extra pairs can
-    only merge pools, which keeps the replay exact.
+    in parallel with exactly the league's results. The distinct pairs of teams
+    are first linked where they lie, which leaves one row per team and partition
+    to bring together by league. Extra pairs can only merge pools, which keeps
+    the replay exact.
     """
     distinct = pairs.select("league", "home_team", "away_team").where(
-        F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+        F.col("league").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
     ).distinct()
     schema = "league string, team string, pool string"
-    return distinct.groupBy("league").applyInPandas(_union_find(), schema)
+    linked = distinct.mapInPandas(_linked_teams(), schema).select(
+        "league", F.col("team").alias("home_team"), F.col("pool").alias("away_team")
+    )
+    return linked.repartition("league").mapInPandas(_linked_teams(), schema)
 
 
 def replay_elo(

@@ -106,13 +106,15 @@ def cleaned_rows(latest: DataFrame) -> DataFrame:
 
 
 def match_id(*cols: str):
-    """A stable id from the natural key: the first 60 bits of its MD5, as a BIGINT.
+    """A stable BIGINT id from the natural key: 56 bits of its MD5, then its place among keys that share them.
 
-    Reruns reproduce it, any engine with MD5 can recompute it, and at a million
-    matches per league pool the chance of any collision is below one in a million.
+    Reruns reproduce it, and any engine with MD5 can recompute it. The place is
+    0 for nearly every row; it keeps the id unique where hashes collide.
     """
     key = F.concat_ws("\x1f", *[F.col(c).cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")
+    head = F.conv(F.substring(F.md5(key), 1, 14), 16, 10).cast("bigint")
+    place = F.row_number().over(Window.partitionBy(head).orderBy(*cols)) - 1
+    return head * 64 + place
 
 
 def standardize_matches(latest: DataFrame) -> DataFrame:

@@ -20,6 +20,14 @@ from touchline.session import scratch_path
 from touchline.sources import feed, fixture_list, schedule, team_json
 from touchline.sources.tables import FEED_PAYLOADS, QUOTES, SCHEDULE_ROWS, TEAM_ALIASES, read_table
 
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result below the checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---- season files and matches -------------------------------------------------
 
 
@@ -34,8 +42,8 @@ def standardize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-copy rows that cannot become matches, with the reason."""
-    return standardize.rejected_match_rows(inputs.season_rows(spark, data_dir))
+    """Latest-copy rows that cannot become matches, with the reason, stored as the quarantine table."""
+    return _stored(standardize.rejected_match_rows(inputs.season_rows(spark, data_dir)), "rejected_match_rows")
 
 
 def normalize_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +173,8 @@ def rolling_btts_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basic_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-feature training table with the 1X2 label."""
-    return inputs.basic_features(spark, data_dir)
+    """The four-feature training table with the 1X2 label, stored for training."""
+    return _stored(inputs.basic_features(spark, data_dir), "basic_features")
 
 
 def market_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,17 +204,17 @@ def form_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_team_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported ratings and form objects read back into rows."""
-    return team_json.load_team_json(
-        ratings_json_export(spark, data_dir), form_json_export(spark, data_dir)
-    )
+    rated = inputs.stored_rated_matches(spark, data_dir)
+    form = teams.team_form_snapshot(features.market_feature_matrix(rated))
+    return team_json.load_team_json(team_json.ratings_json(elo.current_ratings(rated)), team_json.form_json(form))
 
 
 # ---- fixtures, prices and pricing ------------------------------------------------
 
 
 def feed_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per fixture from landed feed payloads."""
-    return inputs.fixture_list(spark, data_dir)
+    """One current row per fixture from landed feed payloads, stored as the fixture list."""
+    return _stored(inputs.fixture_list(spark, data_dir), "fixtures")
 
 
 def feed_payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,13 +233,15 @@ def upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule fixtures kicking off within three days of the clock."""
-    return schedule.schedule_fixtures(read_table(spark, data_dir, SCHEDULE_ROWS))
+    """Schedule fixtures kicking off within three days of the clock, stored as a fixture list."""
+    return _stored(schedule.schedule_fixtures(read_table(spark, data_dir, SCHEDULE_ROWS)), "schedule_fixtures")
 
 
 def fixture_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's open fixtures as a JSON list document."""
-    return fixture_list.fixture_list_documents(inputs.open_fixtures(spark, data_dir))
+    """Each league's open fixtures as a JSON list document, one file per league."""
+    documents = _stored(fixture_list.fixture_list_documents(inputs.open_fixtures(spark, data_dir)), "fixture_documents")
+    team_json.write_league_documents(documents, "fixtures_json", scratch_path(spark, "fixture_lists"))
+    return documents
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +250,11 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_fixture_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether both teams of every open fixture are rated."""
-    return fixtures.validate_fixture_teams(inputs.open_fixtures(spark, data_dir), inputs.ratings(spark, data_dir))
+    """Whether both teams of every open fixture are rated; those that are not are stored as rejected."""
+    checked = fixtures.validate_fixture_teams(inputs.open_fixtures(spark, data_dir), inputs.ratings(spark, data_dir))
+    checked = _stored(checked, "validated_fixtures")
+    _stored(checked.where("NOT known"), "rejected_fixtures")
+    return checked
 
 
 def resolve_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,12 +299,12 @@ def rating_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(known, p_home).alias("p"),
         known.alias("known"),
     )
-    return strategies.price_picks(picks, inputs.prices(spark, data_dir), "rating")
+    return strategies.price_picks(picks, inputs.open_prices(spark, data_dir), "rating")
 
 
 def preset_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five staking presets on rating probabilities and current prices."""
-    return strategies.preset_stakes(inputs.rating_probabilities(spark, data_dir), inputs.prices(spark, data_dir))
+    return strategies.preset_stakes(inputs.rating_probabilities(spark, data_dir), inputs.open_prices(spark, data_dir))
 
 
 def best_market_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,6 +397,4 @@ def merge_fixture_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = inputs.open_fixtures(spark, data_dir)
     scheduled = schedule.with_kickoff(inputs.schedule_rows(spark, data_dir))
     merged = fixture_merge.merge_fixtures(listed, scheduled, inputs.team_names(spark, data_dir, listed, scheduled))
-    path = scratch_path(spark, "merged_fixtures")
-    merged.write.parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    return _stored(merged, "merged_fixtures")

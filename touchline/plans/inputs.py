@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import aliases, elo, features, fixtures, quotes, standardize, teams
+from touchline.session import ensure_checkpoint_dir
 from touchline.sources import feed, schedule
 from touchline.sources.tables import FEED_PAYLOADS, MATCH_RESULTS, QUOTES, SCHEDULE_ROWS, TEAM_ALIASES, read_table
 
@@ -78,6 +79,19 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.latest_quotes(read_table(spark, data_dir, QUOTES), fixture_list(spark, data_dir))
 
 
+def open_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current prices of open fixtures; quotes of all others are left out before prices are picked."""
+    listed = open_fixtures(spark, data_dir)
+    rows = read_table(spark, data_dir, QUOTES).join(listed.select("fixture_id"), "fixture_id", "left_semi")
+    return quotes.latest_quotes(rows, listed)
+
+
+def stored_rated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated matches replayed once and stored, for jobs that need both ratings and form."""
+    ensure_checkpoint_dir(spark)
+    return rated_matches(spark, data_dir).checkpoint()
+
+
 def rating_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixtures.rating_probabilities(open_fixtures(spark, data_dir), ratings(spark, data_dir))
 

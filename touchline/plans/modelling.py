@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.staking import draw_no_bet
-from touchline.operators import backtest, features, fixtures, models, strategies, teams
+from touchline.operators import backtest, elo, features, fixtures, models, strategies, teams
 from touchline.plans import inputs
 from touchline.session import checkpoint_root, ensure_checkpoint_dir
 from touchline.sources.model_store import load_models, save_models
@@ -149,10 +149,9 @@ def market_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rated_open_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = fixtures.with_ratings(
-        inputs.open_fixtures(spark, data_dir).select(*fixtures.FIXTURE_ID_COLUMNS), inputs.ratings(spark, data_dir)
-    )
+def _rated_open_fixtures(spark: SparkSession, data_dir: str, ratings: DataFrame | None = None) -> DataFrame:
+    ratings = inputs.ratings(spark, data_dir) if ratings is None else ratings
+    rated = fixtures.with_ratings(inputs.open_fixtures(spark, data_dir).select(*fixtures.FIXTURE_ID_COLUMNS), ratings)
     return rated.withColumn("known", F.col("_home_found") & F.col("_away_found"))
 
 
@@ -178,7 +177,7 @@ def model_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("known"), F.col("r_2")).alias("p"),
         "known",
     )
-    return strategies.price_picks(picks, inputs.prices(spark, data_dir), "model")
+    return strategies.price_picks(picks, inputs.open_prices(spark, data_dir), "model")
 
 
 def low_risk_bets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +190,7 @@ def low_risk_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("known"), p).alias("p"),
         "known",
     )
-    return strategies.price_picks(picks, inputs.prices(spark, data_dir), "low_risk")
+    return strategies.price_picks(picks, inputs.open_prices(spark, data_dir), "low_risk")
 
 
 def _market_scores(fitted: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
@@ -213,10 +212,11 @@ def _market_scores(fitted: dict[str, PipelineModel], df: DataFrame) -> DataFrame
 
 def best_market_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest of four markets per open fixture, eighth Kelly on value."""
-    venue_form = teams.venue_form_snapshot(inputs.market_features(spark, data_dir))
+    history = inputs.stored_rated_matches(spark, data_dir)
+    venue_form = teams.venue_form_snapshot(features.market_feature_matrix(history))
     home_form = venue_form.where(F.col("venue") == "home").drop("venue", "as_of")
     away_form = venue_form.where(F.col("venue") == "away").drop("venue", "as_of")
-    rated = _rated_open_fixtures(spark, data_dir)
+    rated = _rated_open_fixtures(spark, data_dir, elo.current_ratings(history))
     stems = {"goals": "goals_avg", "corners": "corners_avg", "eff": "shot_eff", "btts": "btts_rate"}
     joined = rated.join(
         home_form.select("league", F.col("team").alias("home"), F.lit(True).alias("_hf"),
@@ -243,14 +243,15 @@ def best_market_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("known"), F.col("pick.p")).alias("p"),
         "known",
     )
-    return strategies.price_picks(picks, inputs.prices(spark, data_dir), "best_market")
+    return strategies.price_picks(picks, inputs.open_prices(spark, data_dir), "best_market")
 
 
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open fixture scored by the four market forests, with draw-no-bet and goal threat."""
     open_fx = inputs.open_fixtures(spark, data_dir).select(*fixtures.FIXTURE_ID_COLUMNS)
-    rated = fixtures.fixture_ratings(open_fx, inputs.ratings(spark, data_dir))
-    form = fixtures.fixture_form(open_fx, inputs.team_form(spark, data_dir))
+    history = inputs.stored_rated_matches(spark, data_dir)
+    rated = fixtures.fixture_ratings(open_fx, elo.current_ratings(history))
+    form = fixtures.fixture_form(open_fx, teams.team_form_snapshot(features.market_feature_matrix(history)))
     both = rated.join(form.drop("league", "home", "away"), "fixture_id")
     feats = both.select(
         *fixtures.FIXTURE_ID_COLUMNS,
@@ -296,7 +297,7 @@ def favourite_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("pick.p").alias("p"),
         F.lit(True).alias("known"),
     )
-    return strategies.price_picks(picks, inputs.prices(spark, data_dir), "favourite")
+    return strategies.price_picks(picks, inputs.open_prices(spark, data_dir), "favourite")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:

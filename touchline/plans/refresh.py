@@ -54,7 +54,7 @@ def refresh_season(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
     stored = spark.read.schema(landed.schema).parquet(store).select(*landed.columns)
     matches = _stage(standardize.standardize_matches(stored), warehouse.path("matches"), "league", "season")
 
-    rated = _stage(features.rate_matches(matches), warehouse.path("rated_matches"), "league")
+    rated = _stage(features.rate_matches(matches, pools=elo.rating_pools(matches)), warehouse.path("rated_matches"), "league")
     history = rated.select(*elo.MATCH_KEY, "home_elo", "away_elo", "delta")
 
     ratings = _stage(elo.current_ratings(history), warehouse.path("ratings"), "league")

@@ -53,11 +53,12 @@ usable AS (
 ),
 matches AS (
   SELECT league, season,
-         CAST('0x' || substr(md5(concat_ws(chr(31), league, CAST(match_date AS VARCHAR), home_team, away_team)), 1, 15) AS BIGINT) AS match_id,
+         head * 64 + row_number() OVER (PARTITION BY head ORDER BY league, match_date, home_team, away_team) - 1 AS match_id,
          match_date, home_team, away_team, home_goals, away_goals, result, home_shots, away_shots,
          home_sot, away_sot, home_corners, away_corners, odds_home, odds_draw, odds_away
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY league, match_date, home_team, away_team
+    SELECT *, CAST('0x' || substr(md5(concat_ws(chr(31), league, CAST(match_date AS VARCHAR), home_team, away_team)), 1, 14) AS BIGINT) AS head,
+              row_number() OVER (PARTITION BY league, match_date, home_team, away_team
                                  ORDER BY fetched_at DESC, source_file, line_no) AS pick
     FROM usable
   ) WHERE pick = 1

@@ -25,8 +25,8 @@ def read_season_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Overwrite a derived table, partitioned when columns are given."""
-    writer = df.write.mode("overwrite")
+    """Replace a rebuilt table whole, so that a partition which the result no longer has disappears."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+        writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
