@@ -26,6 +26,7 @@ from touchline.session import ensure_checkpoint_dir
 
 GROUP_ROWS = 20_000
 SLACK = 4
+ENCODED_BYTES = 1 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -40,7 +41,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -
 
     def run(batches):
         encode = id_encoder(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=ENCODED_BYTES):
             data, bounds = text_buffer(batch.column("text"))
             raw, rows = data.tobytes(), []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]), strict=True):

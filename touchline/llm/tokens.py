@@ -2,8 +2,9 @@
 
 Byte-level tokenizers never merge across a space that follows text, so a text
 falls apart into pre-tokens there. Counting tokens then takes three steps: list
-for each pre-token the documents that hold it, encode each distinct pre-token
-once, and add its count to those documents.
+the distinct pre-tokens of a block of documents with their places, count the
+pieces of those not met before, and join the counts back to the places to sum
+them by document. No ids are built, and texts never leave the task that reads them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from touchline.llm.text import hash_spans, slices, text_buffer
 
 BLOCK_BYTES = 8 << 20
+ENCODED_AT_ONCE = 50_000
 FLUSH_TOKENS = 4 << 20
-CACHED_PIECES = 400_000
+CACHED_COUNTS = 800_000
+CACHED_PIECES = 100_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -71,12 +74,6 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else order
 
 
-def packed(values: np.ndarray, begins: np.ndarray) -> pa.Array:
-    """A binary column whose rows are consecutive parts of ``values``."""
-    ends = np.concatenate([begins, [len(values)]]).astype(np.int32) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def sum_by_row(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Add up values by row key over (keys, values...) parts, letting go of what exceeds FLUSH_TOKENS."""
     held: list[tuple[np.ndarray, ...]] = []
@@ -97,69 +94,20 @@ def sum_by_row(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.nda
         yield summed()
 
 
-_POSTINGS = "key long, pretoken binary, rows binary, doc_id long, n_bytes long"
-
-
-def _postings(special: list[str]) -> Callable:
-    """Per block of documents: a row for each document, and one for each distinct pre-token with its places."""
-
-    def run(batches):
-        for block, batch in enumerate(slices(batches, limit=BLOCK_BYTES)):
-            data, bounds = text_buffer(batch.column("text"))
-            n, key = batch.num_rows, first_key(block)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(n) + key), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds))],
-                names=["key", "pretoken", "rows", "doc_id", "n_bytes"],
-            )
-            starts = pretoken_starts(data, bounds, special)
-            order, begins = grouped(hash_spans(data, starts))
-            rows = (np.searchsorted(bounds, starts, "right") - 1).astype(np.uint16)
-            spans = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-            m = len(begins)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(m, key)), spans.take(pa.array(order[begins])).cast(pa.binary()), packed(rows[order], begins), pa.nulls(m, pa.int64()), pa.nulls(m, pa.int64())],
-                names=["key", "pretoken", "rows", "doc_id", "n_bytes"],
-            )
+def _piece_counts(definition: str) -> Callable[[list[bytes]], np.ndarray]:
+    """A function from distinct pre-tokens to their numbers of tokens; it remembers up to CACHED_COUNTS pre-tokens."""
+    tokenizer, known = load_tokenizer(definition), {}
 
-    return run
+    def count(pretokens: list[bytes]) -> np.ndarray:
+        if len(known) > CACHED_COUNTS:
+            known.clear()
+        new = [p for p in pretokens if p not in known]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at : at + ENCODED_AT_ONCE]
+            known.update(zip(some, map(len, tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)), strict=True))
+        return np.fromiter(map(known.__getitem__, pretokens), np.int64, len(pretokens))
 
-
-def _counted(definition: str) -> Callable:
-    """Encode each distinct pre-token that reaches this task once, and add its count to its documents."""
-
-    def run(batches):
-        tokenizer, known = load_tokenizer(definition), {}
-        documents: list[pa.RecordBatch] = []
-
-        def parts():
-            for batch in batches:
-                own = batch.filter(batch.column("pretoken").is_null())
-                if own.num_rows:
-                    documents.append(own)
-                batch = batch.filter(batch.column("pretoken").is_valid())
-                if not batch.num_rows:
-                    continue
-                pretokens = batch.column("pretoken").to_pylist()
-                new = list({p for p in pretokens if p not in known})
-                known.update(zip(new, map(len, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)), strict=True))
-                _, offsets, data = batch.column("rows").buffers()
-                at = np.frombuffer(offsets, np.int32)[batch.column("rows").offset :][: batch.num_rows + 1] // 2
-                places = np.frombuffer(data, np.uint16)[at[0] : at[-1]]
-                counts = np.fromiter(map(known.__getitem__, pretokens), np.int64, len(pretokens))
-                yield np.repeat(batch.column("key").to_numpy(), np.diff(at)) + places, np.repeat(counts, np.diff(at))
-
-        def documents_so_far():
-            while documents:
-                own = documents.pop()
-                yield pa.RecordBatch.from_arrays([own.column("key"), own.column("doc_id"), own.column("n_bytes"), pa.array(np.zeros(own.num_rows, np.int64))], names=["key", "doc_id", "n_bytes", "n_tokens"])
-
-        for keys, totals in sum_by_row(parts()):
-            yield from documents_so_far()
-            n = len(keys)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(totals.astype(np.int64))], names=["key", "doc_id", "n_bytes", "n_tokens"])
-        yield from documents_so_far()
-
-    return run
+    return count
 
 
 def token_counts(docs: DataFrame, definition: str) -> DataFrame:
@@ -171,15 +119,23 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
     come. Columns other than doc_id and text are ignored.
     """
     special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
-    postings = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_postings(special), _POSTINGS)
-    meeting = F.when(F.col("pretoken").isNull(), F.col("key")).otherwise(F.xxhash64("pretoken"))
-    return (
-        postings.repartition(meeting)
-        .mapInArrow(_counted(definition), "key long, doc_id long, n_bytes long, n_tokens long")
-        .groupBy("key")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-        .drop("key")
-    )
+
+    def run(batches):
+        count = _piece_counts(definition)
+        for batch in slices(batches, limit=BLOCK_BYTES):
+            data, bounds = text_buffer(batch.column("text"))
+            starts = pretoken_starts(data, bounds, special)
+            order, begins = grouped(hash_spans(data, starts))
+            ends, raw = np.append(starts[1:], len(data)), data.tobytes()
+            first = order[begins]
+            pieces = count([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
+            by_place = np.empty(len(starts), np.int64)
+            by_place[order] = np.repeat(pieces, np.diff(np.append(begins, len(starts))))
+            sums = np.concatenate([[0], np.cumsum(by_place)])
+            n_tokens = np.diff(sums[np.searchsorted(starts, bounds)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(n_tokens)], names=["doc_id", "n_bytes", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
 
 
 def _byte_letters() -> dict[int, int]:
