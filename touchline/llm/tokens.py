@@ -28,7 +28,7 @@ BLOCK_BYTES = 8 << 20
 ENCODED_AT_ONCE = 50_000
 FLUSH_TOKENS = 4 << 20
 CACHED_COUNTS = 800_000
-CACHED_PIECES = 100_000
+CACHED_PIECES = 200_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
