@@ -5,6 +5,11 @@ whole under up to EDITS edits. Each distinct line lists its segments in an index
 by line length, and probes the index for equal and slightly shorter lines with
 the few substrings that could be their segments. An edit distance that gives up
 beyond EDITS confirms the pairs. All steps are built-in column functions.
+
+Most segments have no partner; bit filters drop these where they are read. Among
+the lines that share a segment, each is compared with the earliest one first, and
+only those that differ from it are compared with the others, so a large group of
+near copies costs one comparison a line.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.bits import bit_filter, perhaps_in
 from touchline.session import ensure_checkpoint_dir
 
 EDITS = 2
@@ -31,15 +37,53 @@ def _index_keys(line: Column, length: Column) -> Column:
 
 
 def _probe_keys(line: Column, length: Column) -> Column:
-    """Edits before a segment move it by at most its number; those after it bound the shift from the other end."""
+    """Keys of the substrings that may be a segment of another line; a line's own segments are not among them.
+
+    Edits before a segment move it by at most its number; those after it bound the shift from the other end.
+    """
     return F.array(*(
         _segment(line, length, i, shift, shorter)
         for shorter in range(EDITS + 1)
         for i in range(EDITS + 1)
         for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + EDITS - i) + 1)
+        if shorter or shift
     ))
 
 
+def _shared_segments(long: DataFrame) -> DataFrame:
+    """Segments that several lines have or probe for: key, id and place of the line, and whether it is in the index."""
+    length = F.char_length("line")
+    index, probes = (long.select("id", "place", F.explode(keys(F.col("line"), length)).alias("key")) for keys in (_index_keys, _probe_keys))
+    probes = perhaps_in(probes, "key", bit_filter(index.select("key"))).groupBy("key", "id").agg(F.min("place").alias("place")).checkpoint()
+    twice = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    index = perhaps_in(index, "key", bit_filter(twice.union(probes.select("key")))).groupBy("key", "id").agg(F.min("place").alias("place"))
+    found = index.withColumn("indexed", F.lit(True)).unionByName(probes.withColumn("indexed", F.lit(False))).checkpoint()
+    shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("indexed").alias("any")).where("low < high and any")
+    return found.join(shared.select("key"), "key", "left_semi").checkpoint()
+
+
+def _edited_lines(long: DataFrame) -> DataFrame:
+    """Ids of the lines that are within EDITS edits of an earlier line."""
+    found = _shared_segments(long)
+    ids = found.select("id").distinct()
+    texts = perhaps_in(long.select("id", "line"), "id", bit_filter(ids)).join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).checkpoint()
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        earlier = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
+        return pairs.distinct().join(texts, "id").join(earlier, "other").where(F.levenshtein("line", "other_line", EDITS) >= 0).select("id").distinct().checkpoint()
+
+    # One line of a pair is in the index; the other may be there too.
+    earliest = found.groupBy("key").agg(
+        F.min(F.struct("place", "id")).alias("any"),
+        F.min(F.when(F.col("indexed"), F.struct("place", "id"))).alias("indexed_one"),
+    )
+    head = F.when(F.col("indexed"), F.col("any")).otherwise(F.col("indexed_one"))
+    near_head = similar(found.join(earliest, "key").where(F.col("place") > head["place"]).select("id", head["id"].alias("other")))
+    others = found.select("key", F.col("id").alias("other"), F.col("place").alias("other_place"), F.col("indexed").alias("other_indexed"))
+    rest = found.join(near_head, "id", "left_anti").join(others, "key").where("place > other_place and (indexed or other_indexed)")
+    return near_head.union(similar(rest.select("id", "other")))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row and column of ``docs`` with repeated lines taken out of text, and n_lines and n_removed.
 
@@ -54,25 +98,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     split = rows.select("row", F.coalesce("doc.doc_id", F.lit(2**63 - 1)).alias("rank"), F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
     length = F.char_length("line")
     lines = split.where((length >= LEAST_CHARS) | F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
-    long = lines.where(length >= LEAST_CHARS)
-    firsts = lines.groupBy("id").agg(F.min(F.struct("rank", "row", "at")).alias("first"), F.count(F.lit(1)).alias("times")).checkpoint()
-
-    index = long.select("id", F.explode(_index_keys(F.col("line"), length)).alias("key")).distinct()
-    probes = long.select(F.col("id").alias("other"), F.explode(_probe_keys(F.col("line"), length)).alias("key")).distinct()
-    pairs = index.join(probes, "key").where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = long.select("id", "line").join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    texts = texts.join(firsts.select("id", "first"), "id").checkpoint()
-    a, b = (texts.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}"), F.col("first").alias(f"first_{c}")) for c in "ab")
-    edited = (
-        pairs.join(a, "a").join(b, "b").where(F.levenshtein("line_a", "line_b", EDITS) >= 0)
-        .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct().withColumn("edited", F.lit(True))
-    )
-    repeated = firsts.join(edited, "id", "left").where("times > 1 or edited")
+    lines = lines.withColumn("place", F.struct("rank", "row", "at"))
+    firsts = lines.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"))
+    edited = _edited_lines(lines.where(length >= LEAST_CHARS)).withColumn("edited", F.lit(True))
+    repeated = firsts.join(edited, "id", "left").where("times > 1 or edited").checkpoint()
     gone = (
-        lines.select("id", "rank", "row", "at").join(repeated, "id")
-        .where(F.col("edited").isNotNull() | (F.struct("rank", "row", "at") != F.col("first")))
-        .groupBy("row").agg(F.collect_set("at").alias("gone"))
+        perhaps_in(lines.select("id", "place"), "id", bit_filter(repeated.select("id"))).join(repeated, "id")
+        .where(F.col("edited").isNotNull() | (F.col("place") != F.col("first")))
+        .groupBy("place.row").agg(F.collect_set("place.at").alias("gone"))
     )
     whole = F.split("doc.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), F.col("gone"))

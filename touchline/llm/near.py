@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.bits import bit_filter, perhaps_in
 from touchline.llm.components import components
 from touchline.llm.text import mix, row_key, shingles, slices, words
 from touchline.session import ensure_checkpoint_dir
@@ -83,6 +84,7 @@ def _confirmed(size: int, percent: int):
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that are similar: estimated by sketches, then confirmed on whole texts."""
+    nodes = perhaps_in(nodes, "node", bit_filter(pairs.select("a").union(pairs.select("b"))))
     a = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
     b = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
     size_of_union = (F.col("n_a") + F.col("n_b")) * (100 / (100 + percent))
@@ -95,8 +97,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
         .select("a", "b").checkpoint()
     )
     wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    holders = nodes.join(wanted, "node", "left_semi").select("node", "holder")
-    texts = docs.select(F.xxhash64("text").alias("holder"), "text").join(holders, "holder").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    holders = nodes.join(wanted, "node", "left_semi").select("node", "holder").checkpoint()
+    held = perhaps_in(docs.select(F.xxhash64("text").alias("holder"), "text"), "holder", bit_filter(holders.select("holder")))
+    texts = held.join(holders, "holder").dropDuplicates(["node"]).select("node", "text").checkpoint()
     return (
         likely.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -139,14 +142,14 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.posexplode("sketch").alias("place", "value"))
         .select("node", "n_shingles", "held", (F.col("place") < in_range).alias("reached"), "value")
     )
-    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").checkpoint()
     rarest = F.array_sort(F.collect_list(F.struct("holders", "value")))
     larger, smaller = (F.size("shared") - least + 1 for least in (as_larger, as_smaller))
     # What no other document has counts against any pair: the estimate and the square of its error.
     own = (1 - F.col("met") / in_range) * n
     error = F.pow(n, F.lit(2)) / in_range * (1 - in_range / n) / 8
     lists = (
-        values.join(common, "value").groupBy("node", "held", "n_shingles")
+        perhaps_in(values, "value", bit_filter(common.select("value"))).join(common, "value").groupBy("node", "held", "n_shingles")
         .agg(rarest.alias("shared"), F.count_if("reached").alias("met")).where(F.greatest(larger, smaller) > 0)
         .withColumn("weight", F.aggregate("shared", F.lit(0).cast("long"), lambda total, entry: total + entry["holders"]))
         .select("node", "n_shingles", "weight", own.alias("own"), error.alias("error"), larger.alias("larger"), smaller.alias("smaller"), F.posexplode(F.slice("shared", 1, F.greatest(larger, smaller))).alias("at", "entry"))
@@ -170,7 +173,7 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .where("root <> other_root and n_shingles >= other_n_shingles")
         .where((F.col("other_n_shingles") * 100 >= F.col("n_shingles") * percent) & (F.col("own") + F.col("other_own") <= most + 1e-6))
         .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
+        .join(tried, ["a", "b"], "left_anti").checkpoint()
     )
     more = _links(rest, nodes, docs, size, percent)
     if not more.isEmpty():
