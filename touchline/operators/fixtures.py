@@ -83,6 +83,19 @@ def fixture_form(fixtures: DataFrame, form: DataFrame, defaults: dict | None = N
     return joined.select(*FIXTURE_ID_COLUMNS, *cols, used.alias("used_default"))
 
 
+def fixture_features(fixtures: DataFrame, ratings: DataFrame, form: DataFrame) -> DataFrame:
+    """The ten market features of every fixture from current ratings and latest form, and whether any is a default."""
+    both = fixture_ratings(fixtures, ratings).join(fixture_form(fixtures, form).drop("league", "home", "away"), "fixture_id")
+    stems = {"goals": "goals_avg", "corners": "corners_avg", "eff": "shot_eff", "btts": "btts_rate"}
+    return both.select(
+        *FIXTURE_ID_COLUMNS,
+        "home_elo",
+        "away_elo",
+        (F.col("home_default") | F.col("away_default") | F.col("used_default")).alias("used_default"),
+        *[F.col(f"{side}_{f}").alias(f"{side}_{stem}") for f, stem in stems.items() for side in ("home", "away")],
+    )
+
+
 def rating_probabilities(fixtures: DataFrame, ratings: DataFrame) -> DataFrame:
     """Home, draw and away probabilities for fixtures whose two teams are both rated."""
     rated = with_ratings(fixtures.select(*FIXTURE_ID_COLUMNS), ratings).where(

@@ -67,7 +67,7 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     return first_of_each_line(latest_copy_rows(raw))
 
 
-def _cleaned(rows: DataFrame) -> DataFrame:
+def parsed_rows(rows: DataFrame) -> DataFrame:
     """Parse dates, standardize names and null NaN odds, keeping the lineage columns."""
     return rows.select(
         "league",
@@ -102,7 +102,7 @@ def usable(df: DataFrame) -> DataFrame:
 
 def cleaned_rows(latest: DataFrame) -> DataFrame:
     """Latest-copy rows with parsed dates and standardized names; unusable rows removed."""
-    return usable(_cleaned(latest))
+    return usable(parsed_rows(latest))
 
 
 def match_id(*cols: str):
@@ -124,7 +124,11 @@ def standardize_matches(latest: DataFrame) -> DataFrame:
     source_file, then the smallest line_no. The choice is a partial aggregate
     (``min_by``), so a key repeated many times is combined before the shuffle.
     """
-    rows = _cleaned(latest)
+    return pick_matches(parsed_rows(latest))
+
+
+def pick_matches(rows: DataFrame) -> DataFrame:
+    """Matches chosen among parsed rows, for callers that change names in between; see :func:`standardize_matches`."""
     value_cols = ["season", *STAT_COLUMNS, *ODDS_COLUMNS]
     rank = F.struct(
         (-epoch_micros("fetched_at")).alias("newest"),
@@ -175,7 +179,7 @@ def normalize_team_names(raw: DataFrame) -> DataFrame:
 
 def duplicate_matches(latest: DataFrame) -> DataFrame:
     """Matches found more than once among the latest copies, and whether the copies disagree."""
-    rows = _cleaned(latest)
+    rows = parsed_rows(latest)
     outcome = F.struct("home_goals", "away_goals", "result")
     grouped = rows.groupBy(*MATCH_KEY).agg(
         F.count(F.lit(1)).alias("copies"),

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from touchline.functions.ratings import outcome_probabilities
 from touchline.operators import (
-    aliases, backtest, elo, features, fixture_merge, fixtures, outlook, quotes, rating_search, rolling, settlement,
-    standardize, strategies, teams,
+    aliases, arbitrage, backtest, elo, features, fixture_merge, fixtures, goals, market_benchmark as benchmark, outlook,
+    previews, quotes, rating_search, rolling, settlement, similar, spellings, standardize, strategies, teams,
 )
 from touchline.operators.order import MATCH_KEY
 from touchline.plans import inputs
-from touchline.session import scratch_path
+from touchline.session import ensure_checkpoint_dir, scratch_path
 from touchline.sources import feed, fixture_list, schedule, team_json
+from touchline.sources.season_store import write_partitioned
 from touchline.sources.tables import FEED_PAYLOADS, QUOTES, SCHEDULE_ROWS, TEAM_ALIASES, read_table
 
 
@@ -398,3 +399,53 @@ def merge_fixture_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     scheduled = schedule.with_kickoff(inputs.schedule_rows(spark, data_dir))
     merged = fixture_merge.merge_fixtures(listed, scheduled, inputs.team_names(spark, data_dir, listed, scheduled))
     return _stored(merged, "merged_fixtures")
+
+
+def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which the best prices across bookmakers guaranteed a profit on a fixture."""
+    return arbitrage.arbitrage_windows(read_table(spark, data_dir, QUOTES), inputs.fixture_list(spark, data_dir))
+
+
+def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating forecasts against the bookmaker's own, per league and season."""
+    ensure_checkpoint_dir(spark)
+    return benchmark.market_benchmark(benchmark.scored_matches(inputs.rated_matches(spark, data_dir)).checkpoint())
+
+
+def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past meetings, latest results and days of rest of both teams of every open fixture."""
+    played = inputs.stored_matches(spark, data_dir)
+    return previews.match_previews(inputs.with_played_teams(spark, data_dir, inputs.open_fixtures(spark, data_dir), played), played)
+
+
+def similar_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened in the fifty past matches that looked most like each open fixture."""
+    ensure_checkpoint_dir(spark)
+    rated = inputs.stored_rated_matches(spark, data_dir)
+    rows = features.market_feature_matrix(rated).checkpoint()
+    listed = fixtures.fixture_features(inputs.open_fixtures(spark, data_dir), elo.current_ratings(rated), teams.team_form_snapshot(rows))
+    return similar.similar_matches(listed, rows)
+
+
+def expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected goals, results and goal markets of every open fixture from all past scores."""
+    played = inputs.stored_matches(spark, data_dir)
+    listed = inputs.with_played_teams(spark, data_dir, inputs.open_fixtures(spark, data_dir), played)
+    return goals.expected_goals(listed, goals.team_strengths(played, feed.OPEN_FROM))
+
+
+def merge_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split a team's history, with its rating before and after they count as one.
+
+    Stores the matches table under the merged names below the checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    rated = inputs.stored_rated_matches(spark, data_dir)
+    names = spellings.team_spellings(teams.team_universe(rated)).checkpoint()
+    rows = standardize.parsed_rows(standardize.latest_copy_rows(inputs.raw_results(spark, data_dir)))
+    path = scratch_path(spark, "merged_matches")
+    table = standardize.pick_matches(spellings.under_one_name(rows, names)).select(*standardize.MATCH_COLUMNS)
+    write_partitioned(table, path, "league", "season")
+    split = spark.read.schema(table.schema).parquet(path).join(names.where("split_league").select("league").distinct(), "league", "left_semi")
+    merged = elo.current_ratings(elo.replay_elo(split, pools=elo.rating_pools(split)))
+    return spellings.merged_ratings(names, elo.current_ratings(rated), merged)

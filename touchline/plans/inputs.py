@@ -92,6 +92,12 @@ def stored_rated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated_matches(spark, data_dir).checkpoint()
 
 
+def stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized matches built once and stored, for jobs that read them several times."""
+    ensure_checkpoint_dir(spark)
+    return matches(spark, data_dir).checkpoint()
+
+
 def rating_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixtures.rating_probabilities(open_fixtures(spark, data_dir), ratings(spark, data_dir))
 
@@ -104,6 +110,16 @@ def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_played_teams(spark: SparkSession, data_dir: str, listed: DataFrame, played: DataFrame) -> DataFrame:
+    """Fixtures with the teams that their names stand for, known from the matches ``played``.
+
+    A team is rated exactly if it has played, so no replay is needed to tell.
+    """
+    known = teams.team_universe(played).select("league", "team", F.lit(elo.INITIAL_RATING).alias("elo"))
+    names = aliases.resolve_names(aliases.both_sides(listed), read_table(spark, data_dir, TEAM_ALIASES), known)
+    return aliases.with_teams(listed, names).drop("home_elo", "away_elo")
+
+
 def team_names(spark: SparkSession, data_dir: str, *sources: DataFrame) -> DataFrame:
     """The teams that the names in ``sources`` (rows with league, home and away) stand for."""
     names = aliases.both_sides(sources[0])

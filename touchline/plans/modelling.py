@@ -250,23 +250,8 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open fixture scored by the four market forests, with draw-no-bet and goal threat."""
     open_fx = inputs.open_fixtures(spark, data_dir).select(*fixtures.FIXTURE_ID_COLUMNS)
     history = inputs.stored_rated_matches(spark, data_dir)
-    rated = fixtures.fixture_ratings(open_fx, elo.current_ratings(history))
-    form = fixtures.fixture_form(open_fx, teams.team_form_snapshot(features.market_feature_matrix(history)))
-    both = rated.join(form.drop("league", "home", "away"), "fixture_id")
-    feats = both.select(
-        *fixtures.FIXTURE_ID_COLUMNS,
-        "home_elo",
-        "away_elo",
-        (F.col("home_default") | F.col("away_default") | F.col("used_default")).alias("used_default"),
-        F.col("home_goals").alias("home_goals_avg"),
-        F.col("away_goals").alias("away_goals_avg"),
-        F.col("home_corners").alias("home_corners_avg"),
-        F.col("away_corners").alias("away_corners_avg"),
-        F.col("home_eff").alias("home_shot_eff"),
-        F.col("away_eff").alias("away_shot_eff"),
-        F.col("home_btts").alias("home_btts_rate"),
-        F.col("away_btts").alias("away_btts_rate"),
-    )
+    form = teams.team_form_snapshot(features.market_feature_matrix(history))
+    feats = fixtures.fixture_features(open_fx, elo.current_ratings(history), form)
     scored = _market_scores(market_models(spark, data_dir), feats)
     dnb_h, dnb_a = draw_no_bet(F.col("p_home"), F.col("p_away"))
     return scored.select(
