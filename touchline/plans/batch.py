@@ -420,7 +420,6 @@ def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened in the fifty past matches that looked most like each open fixture."""
-    ensure_checkpoint_dir(spark)
     rated = inputs.stored_rated_matches(spark, data_dir)
     rows = features.market_feature_matrix(rated).checkpoint()
     listed = fixtures.fixture_features(inputs.open_fixtures(spark, data_dir), elo.current_ratings(rated), teams.team_form_snapshot(rows))
@@ -439,13 +438,13 @@ def merge_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stores the matches table under the merged names below the checkpoint folder.
     """
-    ensure_checkpoint_dir(spark)
     rated = inputs.stored_rated_matches(spark, data_dir)
     names = spellings.team_spellings(teams.team_universe(rated)).checkpoint()
     rows = standardize.parsed_rows(standardize.latest_copy_rows(inputs.raw_results(spark, data_dir)))
     path = scratch_path(spark, "merged_matches")
     table = standardize.pick_matches(spellings.under_one_name(rows, names)).select(*standardize.MATCH_COLUMNS)
-    write_partitioned(table, path, "league", "season")
+    # A league's rows come together, or in a few parts if it is large, so that the table has few files.
+    write_partitioned(table.hint("rebalance", "league"), path, "league")
     split = spark.read.schema(table.schema).parquet(path).join(names.where("split_league").select("league").distinct(), "league", "left_semi")
     merged = elo.current_ratings(elo.replay_elo(split, pools=elo.rating_pools(split)))
     return spellings.merged_ratings(names, elo.current_ratings(rated), merged)
