@@ -2,6 +2,7 @@ import datetime as dt
 
 from helpers import result_row, results_df
 from touchline.plans.refresh import Warehouse, refresh_season
+from touchline.sources.season_store import write_partitioned, write_season_store
 
 
 def _season(fetched, results):
@@ -47,3 +48,12 @@ def test_landing_one_file_leaves_the_season_s_other_file(spark, scratch):
     after = _history(spark, wh)
     refresh_season(spark, results_df(spark, rows), wh, train=False)
     assert _history(spark, wh) == after
+
+
+def test_a_season_is_one_file_however_many_tasks_held_its_rows(spark, scratch):
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("id", "concat('L', id % 5) AS league", "'2020-2021' AS season")
+    write_season_store(rows, f"{scratch}/store")
+    write_partitioned(rows, f"{scratch}/table", "league", "season")
+    for table in ("store", "table"):
+        stored = spark.read.parquet(f"{scratch}/{table}")
+        assert (stored.count(), len(stored.inputFiles())) == (400, 5)
