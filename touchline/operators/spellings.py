@@ -38,7 +38,8 @@ def under_one_name(rows: DataFrame, spellings: DataFrame) -> DataFrame:
     columns = rows.columns
     for side in ("home_team", "away_team"):
         names = spellings.where("team <> spelling").select("league", F.col("spelling").alias(side), F.col("team").alias("_team"))
-        rows = rows.join(names, ["league", side], "left").withColumn(side, F.coalesce("_team", side)).drop("_team")
+        # Second spellings are few; sent to every executor, they spare a shuffle of all rows.
+        rows = rows.join(F.broadcast(names), ["league", side], "left").withColumn(side, F.coalesce("_team", side)).drop("_team")
     return rows.select(*columns)
 
 

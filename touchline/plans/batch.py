@@ -15,6 +15,7 @@ from touchline.operators import (
     previews, quotes, rating_search, rolling, settlement, similar, spellings, standardize, strategies, teams,
 )
 from touchline.operators.order import MATCH_KEY
+from touchline.operators.rolling import MARKET_FORM
 from touchline.plans import inputs
 from touchline.session import ensure_checkpoint_dir, scratch_path
 from touchline.sources import feed, fixture_list, schedule, team_json
@@ -22,13 +23,6 @@ from touchline.sources.season_store import write_partitioned
 from touchline.sources.tables import FEED_PAYLOADS, QUOTES, SCHEDULE_ROWS, TEAM_ALIASES, read_table
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result below the checkpoint folder and read it back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # ---- season files and matches -------------------------------------------------
 
 
@@ -44,7 +38,7 @@ def standardize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-copy rows that cannot become matches, with the reason, stored as the quarantine table."""
-    return _stored(standardize.rejected_match_rows(inputs.season_rows(spark, data_dir)), "rejected_match_rows")
+    return inputs.stored(standardize.rejected_match_rows(inputs.season_rows(spark, data_dir)), "rejected_match_rows")
 
 
 def normalize_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +169,7 @@ def rolling_btts_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-feature training table with the 1X2 label, stored for training."""
-    return _stored(inputs.basic_features(spark, data_dir), "basic_features")
+    return inputs.stored(inputs.basic_features(spark, data_dir), "basic_features")
 
 
 def market_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +199,7 @@ def form_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_team_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported ratings and form objects read back into rows."""
-    rated = inputs.stored_rated_matches(spark, data_dir)
+    rated = inputs.stored_rated_matches(spark, data_dir, MARKET_FORM)
     form = teams.team_form_snapshot(features.market_feature_matrix(rated))
     return team_json.load_team_json(team_json.ratings_json(elo.current_ratings(rated)), team_json.form_json(form))
 
@@ -215,7 +209,7 @@ def load_team_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per fixture from landed feed payloads, stored as the fixture list."""
-    return _stored(inputs.fixture_list(spark, data_dir), "fixtures")
+    return inputs.stored(inputs.fixture_list(spark, data_dir), "fixtures")
 
 
 def feed_payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,12 +229,12 @@ def upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule fixtures kicking off within three days of the clock, stored as a fixture list."""
-    return _stored(schedule.schedule_fixtures(read_table(spark, data_dir, SCHEDULE_ROWS)), "schedule_fixtures")
+    return inputs.stored(schedule.schedule_fixtures(read_table(spark, data_dir, SCHEDULE_ROWS)), "schedule_fixtures")
 
 
 def fixture_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's open fixtures as a JSON list document, one file per league."""
-    documents = _stored(fixture_list.fixture_list_documents(inputs.open_fixtures(spark, data_dir)), "fixture_documents")
+    documents = inputs.stored(fixture_list.fixture_list_documents(inputs.open_fixtures(spark, data_dir)), "fixture_documents")
     team_json.write_league_documents(documents, "fixtures_json", scratch_path(spark, "fixture_lists"))
     return documents
 
@@ -253,8 +247,8 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_fixture_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both teams of every open fixture are rated; those that are not are stored as rejected."""
     checked = fixtures.validate_fixture_teams(inputs.open_fixtures(spark, data_dir), inputs.ratings(spark, data_dir))
-    checked = _stored(checked, "validated_fixtures")
-    _stored(checked.where("NOT known"), "rejected_fixtures")
+    checked = inputs.stored(checked, "validated_fixtures")
+    inputs.stored(checked.where("NOT known"), "rejected_fixtures")
     return checked
 
 
@@ -398,7 +392,7 @@ def merge_fixture_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = inputs.open_fixtures(spark, data_dir)
     scheduled = schedule.with_kickoff(inputs.schedule_rows(spark, data_dir))
     merged = fixture_merge.merge_fixtures(listed, scheduled, inputs.team_names(spark, data_dir, listed, scheduled))
-    return _stored(merged, "merged_fixtures")
+    return inputs.stored(merged, "merged_fixtures")
 
 
 def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,21 +408,21 @@ def market_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past meetings, latest results and days of rest of both teams of every open fixture."""
-    played = inputs.stored_matches(spark, data_dir)
+    played = inputs.stored_matches(spark, data_dir, "home_goals", "away_goals", "result")
     return previews.match_previews(inputs.with_played_teams(spark, data_dir, inputs.open_fixtures(spark, data_dir), played), played)
 
 
 def similar_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened in the fifty past matches that looked most like each open fixture."""
-    rated = inputs.stored_rated_matches(spark, data_dir)
-    rows = features.market_feature_matrix(rated).checkpoint()
+    rated = inputs.stored_rated_matches(spark, data_dir, MARKET_FORM)
+    rows = features.market_feature_matrix(rated)
     listed = fixtures.fixture_features(inputs.open_fixtures(spark, data_dir), elo.current_ratings(rated), teams.team_form_snapshot(rows))
     return similar.similar_matches(listed, rows)
 
 
 def expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected goals, results and goal markets of every open fixture from all past scores."""
-    played = inputs.stored_matches(spark, data_dir)
+    played = inputs.stored_matches(spark, data_dir, "home_goals", "away_goals", "result")
     listed = inputs.with_played_teams(spark, data_dir, inputs.open_fixtures(spark, data_dir), played)
     return goals.expected_goals(listed, goals.team_strengths(played, feed.OPEN_FROM))
 
@@ -438,8 +432,8 @@ def merge_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stores the matches table under the merged names below the checkpoint folder.
     """
-    rated = inputs.stored_rated_matches(spark, data_dir)
-    names = spellings.team_spellings(teams.team_universe(rated)).checkpoint()
+    rated = inputs.stored(inputs.history(spark, data_dir, carry=("home_goals", "away_goals", "result")), "rated_matches")
+    names = inputs.stored(spellings.team_spellings(teams.team_universe(rated)), "team_spellings")
     rows = standardize.parsed_rows(standardize.latest_copy_rows(inputs.raw_results(spark, data_dir)))
     path = scratch_path(spark, "merged_matches")
     table = standardize.pick_matches(spellings.under_one_name(rows, names)).select(*standardize.MATCH_COLUMNS)
