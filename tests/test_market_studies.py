@@ -3,8 +3,10 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from touchline.operators import arbitrage, goals, market_benchmark, previews, similar, spellings, teams
@@ -152,3 +154,17 @@ def test_spellings_of_one_team(spark):
     merged = spellings.under_one_name(matches, names)
     assert merged.columns == matches.columns
     assert sorted((r.league, r.home_team, r.away_team) for r in merged.collect()) == sorted([("L", "Zoé fc", "B")] * 3 + [("L", "Zoe FC", "B"), ("M", "B", "Zoe FC")])
+
+
+def test_a_league_of_many_teams_is_fitted_without_a_table_of_all_pairs():
+    n = 1500
+    teams_in_ring = [f"t{i:04}" for i in range(n)]
+    pairs = pd.DataFrame({
+        "league": "L", "home_team": teams_in_ring, "away_team": teams_in_ring[1:] + teams_in_ring[:1],
+        "home_goals": np.arange(n) % 4.0, "away_goals": np.arange(n) % 3.0, "weight": 1.0,
+    })
+    tracemalloc.start()
+    fitted = goals._fit()(pairs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(fitted) == n and peak < n * n * 8

@@ -19,45 +19,52 @@ def _fit(tolerance: float = 1e-11, rounds: int = 100):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         teams = sorted({*pdf["home_team"], *pdf["away_team"]})
         n, place = len(teams), {team: i for i, team in enumerate(teams)}
-        weight, home_goals, away_goals = np.zeros((3, n, n))
-        cell = pdf["home_team"].map(place).to_numpy(), pdf["away_team"].map(place).to_numpy()
-        for table, column in ((weight, "weight"), (home_goals, "home_goals"), (away_goals, "away_goals")):
-            np.add.at(table, cell, pdf[column].to_numpy(float))
-        # Values are ordered base, home, attacks, defences. ``scored`` and
-        # ``mean`` have the attacking team first, whichever side was at home.
+        home, away = (pdf[c].map(place).to_numpy() for c in ("home_team", "away_team"))
+        weight, home_goals, away_goals = (pdf[c].to_numpy(float) for c in ("weight", "home_goals", "away_goals"))
+        # Values are ordered base, home, attacks, defences. Everything is kept
+        # per pair that has met or per team, never per possible pair.
         attack, defence = slice(2, 2 + n), slice(2 + n, 2 + 2 * n)
 
-        def means(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            power = x[0] + x[attack][:, None] - x[defence][None, :]
-            return weight * np.exp(power + x[1]), weight.T * np.exp(power)
+        def powers(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Per pair the sums of values that the home and the away side's goals depend on."""
+            return x[0] + x[1] + x[attack][home] - x[defence][away], x[0] + x[attack][away] - x[defence][home]
+
+        def collected(h: np.ndarray, a: np.ndarray) -> np.ndarray:
+            """Per value the sum of what the pairs' home and away sides that depend on it hold."""
+            attacks = np.bincount(home, h, n) + np.bincount(away, a, n)
+            defences = np.bincount(away, h, n) + np.bincount(home, a, n)
+            return np.concatenate([[h.sum() + a.sum(), h.sum()], attacks, -defences])
 
         def objective(x: np.ndarray) -> float:
-            power = x[0] + x[attack][:, None] - x[defence][None, :]
-            return sum(m.sum() for m in means(x)) - (scored * power).sum() - x[1] * home_goals.sum() + x @ x / 2
+            h, a = powers(x)
+            return (weight * (np.exp(h) + np.exp(a)) - home_goals * h - away_goals * a).sum() + x @ x / 2
+
+        def newton_step(slope: np.ndarray, at_home: np.ndarray, on_road: np.ndarray) -> np.ndarray:
+            """The curvature's inverse times ``slope``, by conjugate gradients."""
+            scale = 1 + np.abs(collected(at_home, on_road))
+            step, rest = np.zeros_like(slope), slope.copy()
+            move = rest / scale
+            size = rest @ move
+            for _ in range(10 * len(slope)):
+                if np.abs(rest).max() <= 1e-8 * np.abs(slope).max():
+                    break
+                h, a = powers(move)
+                bent = move + collected(at_home * h, on_road * a)
+                length = size / (move @ bent)
+                step += length * move
+                rest -= length * bent
+                scaled = rest / scale
+                size, before = rest @ scaled, size
+                move = scaled + size / before * move
+            return step
 
-        scored = home_goals + away_goals.T
         x = np.zeros(2 + 2 * n)
         for _ in range(rounds):
-            at_home, away = means(x)
-            mean = at_home + away
-            slope, curve = x.copy(), np.eye(len(x))
-            excess = mean - scored
-            slope[0] += excess.sum()
-            slope[1] += at_home.sum() - home_goals.sum()
-            slope[attack] += excess.sum(1)
-            slope[defence] -= excess.sum(0)
-            if np.abs(slope).max() < tolerance * max(1.0, scored.sum()):
+            at_home, on_road = (weight * np.exp(p) for p in powers(x))
+            slope = x + collected(at_home - home_goals, on_road - away_goals)
+            if np.abs(slope).max() < tolerance * max(1.0, home_goals.sum() + away_goals.sum()):
                 break
-            curve[0, 0] += mean.sum()
-            curve[attack, attack] += np.diag(mean.sum(1))
-            curve[defence, defence] += np.diag(mean.sum(0))
-            curve[1, 1] += at_home.sum()
-            upper = np.zeros_like(curve)
-            upper[0, 1] = at_home.sum()
-            upper[0, attack], upper[0, defence] = mean.sum(1), -mean.sum(0)
-            upper[1, attack], upper[1, defence] = at_home.sum(1), -at_home.sum(0)
-            upper[attack, defence] = -mean
-            step = np.linalg.solve(curve + upper + upper.T, slope)
+            step = newton_step(slope, at_home, on_road)
             size, now = 1.0, objective(x)
             # Far from the solution a full step may overshoot; near it, rounding hides the gain.
             while size > 1e-6 and not objective(x - size * step) <= now + 1e-12 * abs(now):
