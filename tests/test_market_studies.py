@@ -168,3 +168,17 @@ def test_a_league_of_many_teams_is_fitted_without_a_table_of_all_pairs():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(fitted) == n and peak < n * n * 8
+
+
+def test_similar_matches_are_the_same_however_a_league_is_split(spark, monkeypatch):
+    draw = random.Random(8)
+    labels = ["label_result", "label_goals", "label_btts", "label_corners"]
+    rows = [
+        ("L", dt.date(2020, 1, 1) + dt.timedelta(i // 3), f"h{i}", "a", *[float(draw.randrange(5)) for _ in MARKET_FEATURES], i % 3, i % 2, 0, 1)
+        for i in range(200)
+    ]
+    table = spark.createDataFrame(rows, ["league", "match_date", "home_team", "away_team", *MARKET_FEATURES, *labels])
+    listed = spark.createDataFrame([(i, "L", *[float(i)] * 10) for i in range(4)], ["fixture_id", "league", *MARKET_FEATURES])
+    whole = sorted(similar.similar_matches(listed, table, k=15).collect())
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 30)
+    assert [list(r) for r in sorted(similar.similar_matches(listed, table, k=15).collect())] == [pytest.approx(list(r)) for r in whole]
