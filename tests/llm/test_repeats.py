@@ -38,3 +38,9 @@ def test_no_rows_and_no_repeats(spark):
     rows = spark.createDataFrame([(1, "short"), (None, None)], "doc_id long, text string")
     assert {r.n_removed for r in drop_repeated_strings(rows).collect()} == {0}
     assert drop_repeated_strings(rows.limit(0)).count() == 0
+
+
+def test_texts_are_cut_into_strings_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "made up " * 20), (2, "made up " * 30)], "doc_id long, text string")
+    drop_repeated_strings(rows).explain()
+    assert capsys.readouterr().out.count("MapInArrow _strings(") == 1
