@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import batch, modelling
+from touchline.operators.rolling import MARKET_FORM
+from touchline.plans import batch, inputs, modelling
 
 RULES = {
     # market gate, Kelly divisor, minimum stake
@@ -99,3 +100,12 @@ def test_walk_forward_rows_follow_their_own_values(spark, small_dir):
         stake = max((b * r["p"] - (1 - r["p"])) / b / 4 * 100, 0.20) if r["edge"] > 0.05 else None
         assert stake == pytest.approx(r["stake"]) if stake else r["stake"] is r["profit"] is None
         assert stake is None or r["profit"] == pytest.approx(stake * b if r["won"] else -stake)
+
+
+def test_many_matches_are_dealt_over_more_partitions(spark, small_dir, monkeypatch):
+    before = {tuple(r) for r in inputs.rated_matches(spark, small_dir, MARKET_FORM).collect()}
+    landed = inputs.raw_results(spark, small_dir).count()
+    monkeypatch.setattr(inputs, "ROWS_PER_PARTITION", landed // 20)
+    rated = inputs.rated_matches(spark, small_dir, MARKET_FORM)
+    assert rated.rdd.getNumPartitions() >= 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(r) for r in rated.collect()} == before

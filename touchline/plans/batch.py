@@ -436,8 +436,9 @@ def merge_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     names = inputs.stored(spellings.team_spellings(teams.team_universe(rated)), "team_spellings")
     rows = standardize.parsed_rows(standardize.latest_copy_rows(inputs.raw_results(spark, data_dir)))
     path = scratch_path(spark, "merged_matches")
-    table = standardize.pick_matches(spellings.under_one_name(rows, names)).select(*standardize.MATCH_COLUMNS)
+    partitions = inputs.match_partitions(spark, data_dir)
+    table = standardize.pick_matches(spellings.under_one_name(rows, names), partitions).select(*standardize.MATCH_COLUMNS)
     write_partitioned(table, path, "league")
     split = spark.read.schema(table.schema).parquet(path).join(names.where("split_league").select("league").distinct(), "league", "left_semi")
-    merged = elo.current_ratings(elo.replay_elo(split, pools=elo.rating_pools(split)))
+    merged = elo.current_ratings(elo.replay_elo(split, partitions=partitions, pools=elo.rating_pools(split)))
     return spellings.merged_ratings(names, elo.current_ratings(rated), merged)
