@@ -179,7 +179,9 @@ def market_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows of the basic table, split by time per league."""
-    return features.chronological_split(inputs.basic_features(spark, data_dir)).select(*MATCH_KEY, "split")
+    # The split reads the table twice, so its keys are stored.
+    rows = inputs.stored(inputs.basic_features(spark, data_dir).select(*MATCH_KEY), "basic_keys")
+    return features.chronological_split(rows).select(*MATCH_KEY, "split")
 
 
 def team_form_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
