@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators import features
 from touchline.operators.rolling import MARKET_FORM
 from touchline.plans import batch, inputs, modelling
 
@@ -109,3 +110,16 @@ def test_many_matches_are_dealt_over_more_partitions(spark, small_dir, monkeypat
     rated = inputs.rated_matches(spark, small_dir, MARKET_FORM)
     assert rated.rdd.getNumPartitions() >= 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {tuple(r) for r in rated.collect()} == before
+
+
+def test_the_split_builds_its_table_once(spark, small_dir, capsys):
+    batch.chronological_split(spark, small_dir).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
+def test_forests_read_a_stored_split(spark, small_dir, capsys):
+    table = batch.basic_feature_matrix(spark, small_dir)
+    split = modelling._stored_split(table, (*features.BASIC_FEATURES, "label_result"))
+    split.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert split.count() == table.count()
